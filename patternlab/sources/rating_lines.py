@@ -27,7 +27,7 @@ def _field(parts: Column, i: int) -> Column:
 
 
 def _integer(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER_PATTERN), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def with_parsed_rating(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -36,7 +36,7 @@ def with_parsed_rating(df: DataFrame, line_col: str = "line") -> DataFrame:
     user = _integer(_field(parts, 0))
     movie = _integer(_field(parts, 1))
     rating_text = _field(parts, 2)
-    rating = F.when(rating_text.rlike(DECIMAL_PATTERN), F.try_cast(rating_text, "double"))
+    rating = F.when(rating_text.rlike(DECIMAL_PATTERN), rating_text.try_cast("double"))
     ts = _integer(_field(parts, 3))
     parsed = df.withColumns(
         {

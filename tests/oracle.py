@@ -1,5 +1,6 @@
 """Comparing a Spark result with SQL run by DuckDB over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -19,6 +20,8 @@ def duck(folder):
 
 
 def _norm(v, digits):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
