@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patternlab import workspace
+from patternlab.plans.ratings import VALID_LINES_SQL
 from patternlab.sources.tables import read_table, table_path
 from patternlab.streaming import jobs
 from patternlab.streaming.io import table_stream
@@ -73,3 +74,14 @@ WITH b AS (SELECT list_distinct(list_filter(string_split(line, ',')[2:], lambda
            FROM plant_lines)
 SELECT item, count(*) AS baskets FROM (SELECT unnest(items) AS item FROM b) GROUP BY item
 """
+
+DAILY_COUNTS_SQL = VALID_LINES_SQL + """,
+bm AS (SELECT batch_id, max(ts) AS mx FROM valid GROUP BY batch_id),
+wm AS (SELECT batch_id,
+              max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 172800 AS wm
+       FROM bm)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(v.ts / 86400) AS INTEGER) AS DATE) AS day, count(*) AS ratings
+FROM valid v JOIN wm USING (batch_id)
+WHERE wm.wm IS NULL OR (floor(v.ts / 86400) + 1) * 86400 > wm.wm
+GROUP BY 1
+"""
