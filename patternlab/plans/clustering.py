@@ -158,14 +158,38 @@ def plant_entities(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return ents, inc
 
 
+# Feature spaces up to this many codes take the map-only k-means path.
+BOUNDED_FEATURES = 4096
+
+
 def run_plant_kmeans(spark: SparkSession, folder: str, k: int = 8, seed: int = 123,
                      max_iter: int = 20) -> cl.KMeansResult:
-    """Seeded k-means over every plant line; rounds are saved and a rerun resumes."""
+    """Seeded k-means over every plant line; rounds are saved and a rerun resumes.
+
+    The vector space is the territories allow-list. When that list is small
+    (checked), each line keeps its allowed codes as an array and the rounds
+    are map-only passes with the centroids inlined; otherwise the rounds join
+    the incidence table with the centroid table.
+    """
+    key = workspace.source_key(workspace.local_path(folder), "plant", k, seed, max_iter)
+    terr = territories(spark, folder).select("code").distinct()
+    if terr.count() <= BOUNDED_FEATURES:
+        codes = sorted(r.code for r in terr.collect())
+        lines = read_table(spark, folder, "plant_lines")
+        parts = F.split("line", ",", -1)
+        fields = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+        allowed = F.array(*[F.lit(c) for c in codes])
+        ents = lines.select(
+            F.col("line_no").alias("entity"),
+            F.array_distinct(F.filter(fields, lambda x: F.array_contains(allowed, x))).alias("feats"),
+        )
+        seeds = cl.seed_entities(ents, k, seed)
+        run_dir = workspace.job_dir(spark, "plant_kmeans_rows", key)
+        return cl.kmeans_bounded(ents, seeds, run_dir, max_iter)
     ents, inc = plant_entities(spark, folder)
     ents = ents.checkpoint(eager=True)
     inc = inc.checkpoint(eager=True)
     seeds = cl.seed_entities(ents, k, seed)
-    key = workspace.source_key(workspace.local_path(folder), "plant", k, seed, max_iter)
     run_dir = workspace.job_dir(spark, "plant_kmeans", key)
     return cl.kmeans(ents, inc, seeds, run_dir, max_iter)
 

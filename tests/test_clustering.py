@@ -120,3 +120,26 @@ def test_plant_kmeans_assigns_every_line(spark, sf_small):
     lines = spark.read.parquet(f"{sf_small}/plant_lines.parquet").count()
     assert res.count() == lines and res.select("basket_id").distinct().count() == lines
     assert res.where("distance < 0").count() == 0
+
+
+def test_bounded_path_matches_join_path(spark, sf_small):
+    ents, inc = cp.plant_entities(spark, sf_small)
+    seeds = cl.seed_entities(ents, 5, 11)
+    joined = cl.kmeans(ents, inc, seeds, workspace.fresh_dir(spark, "t_join"), max_iter=6)
+    feats = ents.join(inc.groupBy("entity").agg(F.collect_list("feature").alias("feats")), "entity", "left").select(
+        "entity", F.coalesce("feats", F.array().cast("array<string>")).alias("feats"))
+    rows = cl.kmeans_bounded(feats, seeds, workspace.fresh_dir(spark, "t_rows"), max_iter=6)
+    a = {r.entity: (r.cluster, round(r.distance, 9)) for r in joined.assignment.collect()}
+    b = {r.entity: (r.cluster, round(r.distance, 9)) for r in rows.assignment.collect()}
+    assert a == b
+    assert (joined.rounds, joined.converged) == (rows.rounds, rows.converged)
+    ta = [(r.round, round(r.cost, 6), r.changed, r.clusters) for r in joined.trace.orderBy("round").collect()]
+    tb = [(r.round, round(r.cost, 6), r.changed, r.clusters) for r in rows.trace.orderBy("round").collect()]
+    assert ta == tb
+
+
+def test_plant_kmeans_converges_or_stops_at_max_iter(spark, sf_small):
+    res = cp.run_plant_kmeans(spark, sf_small, k=3, max_iter=2)
+    assert res.rounds <= 2
+    costs = [r.cost for r in res.trace.orderBy("round").collect()]
+    assert all(b <= a + 1e-6 for a, b in zip(costs, costs[1:]))
