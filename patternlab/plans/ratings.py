@@ -127,7 +127,12 @@ def load_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parsed.select("user_id", "movie_id", "rating", "ts", "batch_id", "arrived_at")
     base = workspace.fresh_dir(spark, "rating_lines")
     bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    parsed.hint("rebalance", "batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(f"{base}/parsed")
+    # Range partitioning gives each task a run of consecutive batches (few
+    # files per batch folder); the hash as second key splits a heavy batch
+    # across tasks instead of leaving it to one.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = parsed.repartitionByRange(n, "batch_id", F.xxhash64("user_id", "movie_id", "ts"))
+    spread.write.mode("errorifexists").partitionBy("batch_id").parquet(f"{base}/parsed")
     # Parsing is deterministic, so the result is the parse itself; reading the
     # daily partitions back would only add a listing of every batch folder.
     return parsed

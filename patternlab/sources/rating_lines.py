@@ -22,31 +22,28 @@ MAX_RATING = 5.0
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def _field(parts: Column, i: int) -> Column:
-    return F.btrim(F.get(parts, i), F.lit(BLANKS))
-
-
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def with_parsed_rating(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed fields and a ``valid`` flag to every row of ``df``."""
-    parts = F.split(F.col(line_col), "::", -1)
-    user = _integer(_field(parts, 0))
-    movie = _integer(_field(parts, 1))
-    rating_text = _field(parts, 2)
-    rating = F.when(rating_text.rlike(DECIMAL_PATTERN), rating_text.try_cast("double"))
-    ts = _integer(_field(parts, 3))
-    parsed = df.withColumns(
+    """Add the parsed fields and a ``valid`` flag to every row of ``df``.
+
+    The line is split once and each field trimmed once, in their own
+    projections, so the checks below read columns instead of re-splitting.
+    """
+    split = df.withColumn("_p", F.split(F.col(line_col), "::", -1))
+    fields = split.withColumns(
+        {"_n": F.size("_p"), **{f"_f{i}": F.btrim(F.get(F.col("_p"), i), F.lit(BLANKS)) for i in range(4)}}
+    ).drop("_p")
+    typed = fields.withColumns(
         {
-            "_n": F.size(parts),
-            "user_id": user,
-            "movie_id": movie,
-            "rating": rating,
-            "ts": ts,
+            "user_id": _integer(F.col("_f0")),
+            "movie_id": _integer(F.col("_f1")),
+            "rating": F.when(F.col("_f2").rlike(DECIMAL_PATTERN), F.col("_f2").try_cast("double")),
+            "ts": _integer(F.col("_f3")),
         }
-    )
+    ).drop("_f0", "_f1", "_f2", "_f3")
     valid = (
         F.col(line_col).isNotNull()
         & (F.col("_n") == 4)
@@ -55,7 +52,7 @@ def with_parsed_rating(df: DataFrame, line_col: str = "line") -> DataFrame:
         & F.col("ts").isNotNull()
         & F.col("rating").between(MIN_RATING, MAX_RATING)
     )
-    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_n")
+    return typed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_n")
 
 
 def split_rating_lines(feed: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
