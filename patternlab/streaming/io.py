@@ -34,8 +34,13 @@ def unit_writer(root: str, parts: Callable[[DataFrame, int], dict[str, DataFrame
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        for name, df in parts(batch, epoch).items():
-            workspace.write_unit(df, f"{root}/{name}/epoch={epoch:012d}")
+        # The outputs of a micro-batch all read it; keep one copy while they are written.
+        batch = batch.persist()
+        try:
+            for name, df in parts(batch, epoch).items():
+                workspace.write_unit(df, f"{root}/{name}/epoch={epoch:012d}")
+        finally:
+            batch.unpersist()
 
     return write
 
