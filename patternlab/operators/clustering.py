@@ -264,6 +264,15 @@ class KMeansResult:
         )
 
 
+def _report_run(spark, run_dir: str, rounds: int, converged: bool, trace: DataFrame) -> None:
+    """Write the run's rounds, convergence and per-round trace beside its rounds."""
+    summary = trace.select(
+        "round", "cost", "changed", "clusters",
+        F.lit(rounds).cast("int").alias("rounds_run"), F.lit(converged).alias("converged"),
+    )
+    workspace.write_unit(summary.coalesce(1), f"{run_dir}/report")
+
+
 def seed_centroids(seeds: DataFrame, incidence: DataFrame, entity: str = ENTITY, feature: str = FEATURE) -> Centroids:
     """Centroids of clusters that each hold exactly one seed entity."""
     return centroids_from(seeds.select(entity, "cluster"), incidence, entity, feature)
@@ -322,6 +331,7 @@ def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir:
         cents = centroids_from(prev, incidence, entity, feature)
         final = own_distances(entities, incidence, prev, cents, entity, feature)
     trace = spark.createDataFrame(stats, "round int, cost double, changed bigint, clusters int")
+    _report_run(spark, run_dir, r, converged, trace)
     return KMeansResult(final, r, converged, trace, paths)
 
 
@@ -499,4 +509,5 @@ def kmeans_bounded(entities: DataFrame, seeds: DataFrame, run_dir: str, max_iter
     if entity != "entity":
         final = final.withColumnRenamed("entity", entity)
     trace = spark.createDataFrame(stats, "round int, cost double, changed bigint, clusters int")
+    _report_run(spark, run_dir, r, converged, trace)
     return KMeansResult(final, r, converged, trace, paths)

@@ -125,3 +125,27 @@ def test_rating_line_validation(spark):
     assert sorted(r.batch_id for r in good.collect()) == [0, 1, 2, 3, 4]
     assert good.count() + bad.count() == len(lines)
     assert rows_of(good.where("batch_id = 3").select("user_id", "movie_id", "rating", "ts")) == [(1, -2, 0.5, -7)]
+
+
+def test_approx_distinct_users_within_five_percent(spark, sf):
+    est = {r.movie_id: r.users_est for r in rp.approx_movie_distinct_users(spark, sf).collect()}
+    exact = {r.movie_id: r.n for r in spark.read.parquet(f"{sf}/movie_ratings.parquet")
+             .groupBy("movie_id").agg(F.countDistinct("user_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for m, n in exact.items():
+        assert abs(est[m] - n) <= 0.05 * n
+
+
+def test_approx_median_rank_within_one_percent(spark, sf):
+    cur = rp.current_ratings(spark, sf)
+    est = {r.movie_id: (r.n, r.median_est) for r in rp.approx_movie_rating_median(spark, sf).collect()}
+    by_movie = {}
+    for r in cur.select("movie_id", "rating").collect():
+        by_movie.setdefault(r.movie_id, []).append(r.rating)
+    assert set(est) == set(by_movie)
+    for m, values in by_movie.items():
+        n, v = est[m]
+        assert n == len(values) and v in values
+        below = sum(1 for x in values if x < v)
+        upto = sum(1 for x in values if x <= v)
+        assert below <= 0.51 * n and upto >= 0.49 * n
