@@ -264,6 +264,16 @@ class KMeansResult:
         )
 
 
+def _trace_frame(spark, stats: list[tuple[int, float, int, int]]) -> DataFrame:
+    """The per-round statistics as a DataFrame built from literals (no Python worker)."""
+    rows = [
+        F.struct(F.lit(r).cast("int").alias("round"), F.lit(c).cast("double").alias("cost"),
+                 F.lit(ch).cast("bigint").alias("changed"), F.lit(k).cast("int").alias("clusters"))
+        for r, c, ch, k in stats
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 def _report_run(spark, run_dir: str, rounds: int, converged: bool, trace: DataFrame) -> None:
     """Write the run's rounds, convergence and per-round trace beside its rounds."""
     summary = trace.select(
@@ -330,7 +340,7 @@ def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir:
     else:
         cents = centroids_from(prev, incidence, entity, feature)
         final = own_distances(entities, incidence, prev, cents, entity, feature)
-    trace = spark.createDataFrame(stats, "round int, cost double, changed bigint, clusters int")
+    trace = _trace_frame(spark, stats)
     _report_run(spark, run_dir, r, converged, trace)
     return KMeansResult(final, r, converged, trace, paths)
 
@@ -508,6 +518,6 @@ def kmeans_bounded(entities: DataFrame, seeds: DataFrame, run_dir: str, max_iter
         final = prev.select("entity", "cluster", (num.cast("double") / (m * m).cast("double")).alias("distance"))
     if entity != "entity":
         final = final.withColumnRenamed("entity", entity)
-    trace = spark.createDataFrame(stats, "round int, cost double, changed bigint, clusters int")
+    trace = _trace_frame(spark, stats)
     _report_run(spark, run_dir, r, converged, trace)
     return KMeansResult(final, r, converged, trace, paths)
