@@ -115,21 +115,23 @@ def rules_for_top_item(baskets: DataFrame, itemsets: DataFrame, min_confidence:
     )
 
 
-def count_itemsets(baskets: DataFrame, candidates: DataFrame, max_broadcast: int = 200_000) -> DataFrame:
+def count_itemsets(baskets: DataFrame, candidates: DataFrame, max_inline: int = 10_000) -> DataFrame:
     """Exact ``items, freq`` of candidate itemsets over all baskets.
 
-    With a bounded candidate list (checked against ``max_broadcast``) every
-    basket tests the candidates in place and only per-task partial counts
-    are shuffled. Beyond that bound, baskets and candidates meet in a join on
-    the item instead.
+    With a bounded candidate list (checked against ``max_inline``) the list
+    is inlined into the plan and every basket tests the candidates in place;
+    only per-task partial counts are shuffled. Beyond that bound, baskets
+    and candidates meet in a join on the item instead.
     """
     cands = candidates.select(F.array_sort("items").alias("items")).distinct()
     n_cands = cands.count()
-    if n_cands <= max_broadcast:
-        # One row holding the checked candidate list, broadcast to every task.
-        table = F.broadcast(cands.agg(F.collect_list("items").alias("_cands")))
-        hits = baskets.crossJoin(table).select(
-            F.explode(F.filter("_cands", lambda c: F.size(F.array_except(c, F.col("items"))) == 0)).alias("items")
+    if n_cands <= max_inline:
+        listed = [list(r.items) for r in cands.collect()]
+        if not listed:
+            return cands.select("items", F.lit(0).cast("bigint").alias("freq"))
+        table = F.array(*[F.array(*[F.lit(x) for x in items]) for items in listed])
+        hits = baskets.select(
+            F.explode(F.filter(table, lambda c: F.size(F.array_except(c, F.col("items"))) == 0)).alias("items")
         )
         counted = hits.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
     else:

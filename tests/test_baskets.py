@@ -96,7 +96,7 @@ def test_count_itemsets_join_path_matches_broadcast_path(spark, sf):
     baskets = bp.mining_baskets(spark, sf)
     cands = bk.frequent_itemsets(baskets, 0.1).select("items")
     a = rows_of(bk.count_itemsets(baskets, cands))
-    b = rows_of(bk.count_itemsets(baskets, cands, max_broadcast=0))
+    b = rows_of(bk.count_itemsets(baskets, cands, max_inline=0))
     assert sorted(a) == sorted(b)
 
 
