@@ -87,3 +87,21 @@ def number_in_file_order(lines: DataFrame, out_col: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     ).checkpoint(eager=True)
     return _number_groups(tagged, ["_file", "_block"], out_col)
+
+
+def number_rows(df: DataFrame, order_cols: list, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Number all rows 1.. in the given order (ties in an arbitrary but fixed order).
+
+    Rows are range-partitioned and sorted within partitions, tagged and
+    checkpointed, then offset by the sizes of the partitions before them.
+    """
+    workspace.checkpoint_root(df.sparkSession)
+    n = _partitions(df, partitions)
+    tagged = (
+        df.repartitionByRange(n, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
+    )
+    numbered = _number_groups(tagged, ["_pid"], out_col)
+    return numbered.withColumn(out_col, (F.col(out_col) + 1).cast("int"))

@@ -54,16 +54,24 @@ def line_text(df: DataFrame, columns: list[str] | None = None) -> Column:
     return F.concat_ws(",", *[value_text(F.col(c), types[c]) for c in names])
 
 
-def report_lines(df: DataFrame, order_cols: list[str | Column], columns: list[str] | None = None) -> DataFrame:
+def report_lines(df: DataFrame, order_cols: list, columns: list[str] | None = None,
+                 bounded: bool = False) -> DataFrame:
     """``pos, line``: rows of ``df`` in the given order, numbered from 1.
 
-    Meant for reports (top-n results and similar bounded outputs); the
-    position comes from a window over the whole input.
+    ``bounded`` marks small inputs (a top-n result), numbered by one window;
+    other inputs are numbered where they sit, after a range partitioning on
+    the order (see ``functions.indexing.number_rows``).
     """
     from pyspark.sql import Window
 
-    pos = F.row_number().over(Window.orderBy(*order_cols)).cast("int")
-    return df.select(pos.alias("pos"), line_text(df, columns).alias("line"))
+    from patternlab.functions.indexing import number_rows
+
+    text = line_text(df, columns).alias("_line")
+    if bounded:
+        pos = F.row_number().over(Window.orderBy(*order_cols)).cast("int")
+        return df.select(pos.alias("pos"), text.alias("line"))
+    numbered = number_rows(df.select("*", text), order_cols, "pos")
+    return numbered.select("pos", F.col("_line").alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

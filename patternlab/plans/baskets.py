@@ -27,7 +27,8 @@ def mining_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(df: DataFrame, order_cols, job: str, columns=None) -> None:
-    lines = report_text.report_lines(df, order_cols, columns)
+    # Every basket report is a top-n result, so one window numbers it.
+    lines = report_text.report_lines(df, order_cols, columns, bounded=True)
     report_text.write_lines(lines, workspace.fresh_dir(df.sparkSession, job))
 
 
@@ -93,7 +94,7 @@ def rule_interest(spark: SparkSession, folder: str, s: float = SUPPORT, c: float
 def report_lines(spark: SparkSession, folder: str, s: float = SUPPORT, c: float = CONFIDENCE,
                  n: int = TOP) -> DataFrame:
     """The rule interest report as ``pos, line`` rows, written as a text folder in order."""
-    lines = report_text.report_lines(_interest(spark, folder, s, c, n), _interest_order())
+    lines = report_text.report_lines(_interest(spark, folder, s, c, n), _interest_order(), bounded=True)
     report_text.write_lines(lines, workspace.fresh_dir(spark, "report_lines"))
     return lines
 

@@ -55,7 +55,7 @@ def item_means(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
 def mean_interactions(spark: SparkSession, folder: str, seed: int = SEED, n: int = 17) -> DataFrame:
     """The first n training rows by user and movie with their means and interaction, also as report lines."""
     out = rt.interactions(_train(spark, folder, seed)).orderBy("user_id", "movie_id").limit(n)
-    lines = report_text.report_lines(out, ["user_id", "movie_id"])
+    lines = report_text.report_lines(out, ["user_id", "movie_id"], bounded=True)
     report_text.write_lines(lines, workspace.fresh_dir(spark, "mean_interactions"))
     return out
 

@@ -19,8 +19,8 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tree_treatments")
 
 
-def _write_report(df: DataFrame, order_cols, job: str) -> None:
-    lines = report_text.report_lines(df, order_cols)
+def _write_report(df: DataFrame, order_cols, job: str, bounded: bool = False) -> None:
+    lines = report_text.report_lines(df, order_cols, bounded=bounded)
     report_text.write_lines(lines, workspace.fresh_dir(df.sparkSession, job))
 
 
@@ -82,7 +82,7 @@ def top_parks(spark: SparkSession, folder: str, year: int = 2016, n: int = 10) -
     """The n parks with the most records in one export, also written as 'name,count' lines."""
     records = _records(spark, folder).where(F.col(YEAR) == year)
     out = cat.top_categories(records, PARK, n, "records")
-    _write_report(out, [F.col("records").desc(), F.col(PARK).asc()], "top_parks")
+    _write_report(out, [F.col("records").desc(), F.col(PARK).asc()], "top_parks", bounded=True)
     return out
 
 

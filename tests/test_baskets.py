@@ -121,3 +121,14 @@ def test_report_lines_job_and_text_folder(spark, sf, scratch_dir):
     report_text.write_lines(lines, f"{scratch_dir}/out")
     written = spark.read.text(f"{scratch_dir}/out").collect()
     assert [r.value for r in written] == [r.line for r in rows]
+
+
+def test_unbounded_report_numbering_matches_window(spark, sf):
+    from patternlab.plans import treatments as tp
+
+    counts = tp.park_counts_by_year(spark, sf)
+    order = [F.col("records").desc(), F.col("park_name").asc(), F.col("yr").asc()]
+    spread = report_text.report_lines(counts, order)
+    single = report_text.report_lines(counts, order, bounded=True)
+    assert sorted(rows_of(spread)) == sorted(rows_of(single))
+    assert [r.pos for r in spread.orderBy("pos").collect()] == list(range(1, counts.count() + 1))
