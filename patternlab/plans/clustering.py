@@ -128,14 +128,27 @@ SWEEP = [(10, 123), (2, 7070), (14, 28447)]
 
 
 def state_kmeans_sweep(spark: SparkSession, folder: str, settings=None, max_iter: int = 100) -> DataFrame:
-    """Clusters (size and sorted members) of the territory k-means for several (k, seed)."""
-    out = None
-    for k, seed in settings or SWEEP:
+    """Clusters (size and sorted members) of the territory k-means for several (k, seed).
+
+    The runs are independent, so they are submitted from separate threads and
+    their small jobs share the cluster instead of running one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    chosen = list(settings or SWEEP)
+
+    def run(setting):
+        k, seed = setting
         res = run_state_kmeans(spark, folder, k, seed, max_iter)
-        m = res.members().select(
+        return res.members().select(
             F.lit(k).cast("int").alias("k"), F.lit(seed).cast("int").alias("seed"), "cluster", "size", "members"
         )
-        out = m if out is None else out.unionByName(m)
+
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        parts = list(pool.map(run, chosen))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
