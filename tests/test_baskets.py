@@ -34,6 +34,7 @@ def test_odd_tables_match_sql(spark, data_root):
         assert_same_rows(job(spark, odd), odd, sql, ordered=job is bp.rule_interest)
 
 
+# Made-up plant lines: name, then items.
 LINES = ["p,a,b,c", "q,b,a", "r,a,c", "s,d", "t"]
 
 

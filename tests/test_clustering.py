@@ -35,7 +35,7 @@ def test_odd_tables_match_sql(spark, data_root):
 
 
 def _hand_incidence(spark):
-    # a = {p, q, r}, b = {p, q}, c = {p, r}, d = {s}
+    # Made-up incidence: a = {p, q, r}, b = {p, q}, c = {p, r}, d = {s}
     rows = [("a", "p"), ("a", "q"), ("a", "r"), ("b", "p"), ("b", "q"), ("c", "p"), ("c", "r"), ("d", "s")]
     return spark.createDataFrame(rows, "entity string, feature string")
 

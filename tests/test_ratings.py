@@ -37,7 +37,7 @@ def test_odd_tables_match_sql(spark, data_root):
         assert_same_rows(job(spark, odd), odd, sql)
 
 
-HAND = [  # (user, movie, rating, is_train)
+HAND = [  # made-up ratings: (user, movie, rating, is_train)
     (1, 10, 5.0, True), (1, 20, 3.0, True), (2, 10, 2.0, True), (2, 20, 2.0, True),
     (3, 30, 3.0, True), (3, 10, 4.0, False), (4, 20, 5.0, False),
 ]

@@ -35,6 +35,7 @@ def test_odd_tables_match_sql(spark, data_root):
 
 
 def _hand_records(spark):
+    # Made-up park names with a comma, accents, case variants, a blank-only name, "" and null.
     a = ["Elm, North", "Elm, North", "Zinc", "Zinc", "ash", "Étang", "", None, " "]
     b = ["Zinc", "Zinc", "Ash", "Étang", "", None]
     rows = [(2016, v) for v in a] + [(2015, v) for v in b]
