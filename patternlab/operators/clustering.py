@@ -149,10 +149,12 @@ def seed_entities(entities: DataFrame, k: int, seed: int, entity: str = ENTITY)
 
 @dataclass
 class Centroids:
-    """Per-cluster feature hit counts and the k-row summary (cluster, m, sumsq, width)."""
+    """Per-cluster feature hit counts, the k-row summary (cluster, m, sumsq, width) and
+    the statistics of the assignment they summarise (cost, changed, live clusters)."""
 
     hits: DataFrame
     summary: list[tuple[int, int, int, int]]
+    stats: tuple[float, int, int] = (0.0, 0, 0)
 
     @property
     def rows(self) -> int:
@@ -161,12 +163,19 @@ class Centroids:
 
 def centroids_from(assignment: DataFrame, incidence: DataFrame, entity: str = ENTITY,
                    feature: str = FEATURE) -> Centroids:
-    """Centroids of an assignment ``entity, cluster``: hits per (cluster, feature) and sizes.
+    """Centroids of an assignment ``entity, cluster[, distance, prev]``: hits per (cluster, feature) and sizes.
 
     Only non-empty clusters appear, so a cluster that lost all members is
-    gone for good.
+    gone for good. When the assignment carries its distances and previous
+    clusters, the same aggregation yields the round's cost and changes.
     """
-    members = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"))
+    cols = set(assignment.columns)
+    aggs = [F.count(F.lit(1)).alias("m")]
+    if "distance" in cols:
+        aggs.append(F.sum("distance").alias("cost"))
+    if "prev" in cols:
+        aggs.append(F.count_if(F.col("prev").isNull() | (F.col("prev") != F.col("cluster"))).alias("changed"))
+    members = assignment.groupBy("cluster").agg(*aggs)
     hits = assignment.select(entity, "cluster").join(incidence, entity).groupBy("cluster", feature).agg(
         F.count(F.lit(1)).alias("hits")
     )
@@ -176,7 +185,9 @@ def centroids_from(assignment: DataFrame, incidence: DataFrame, entity: str = EN
     )
     rows = members.join(sq, "cluster", "left").orderBy("cluster").collect()
     summary = [(int(r.cluster), int(r.m), int(r.sumsq or 0), int(r.width or 0)) for r in rows]
-    return Centroids(hits, summary)
+    cost = float(sum((r.cost or 0.0) for r in rows)) if "distance" in cols else 0.0
+    changed = int(sum(r.changed for r in rows)) if "prev" in cols else 0
+    return Centroids(hits, summary, (cost, changed, len(rows)))
 
 
 def _summary_array(c: Centroids) -> Column:
@@ -300,46 +311,41 @@ def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir:
     spark = entities.sparkSession
     entities = entities.select(entity, "n").persist()
     incidence = incidence.select(entity, feature).persist()
+    key_type = entities.schema[entity].dataType.simpleString()
+    round_rows = f"{entity} {key_type}, cluster int, distance double, prev int"
     paths: list[str] = []
     stats: list[tuple[int, float, int, int]] = []
-    prev = None
+    cents = seed_centroids(seeds, incidence, entity, feature)
     r = 0
     converged = False
     while True:
         unit = f"{run_dir}/round={r}"
         done = workspace.committed_attempt(spark, unit)
         if done is None:
-            if prev is None:
-                cents = seed_centroids(seeds, incidence, entity, feature)
+            out = assign(entities, incidence, cents, entity, feature)
+            if paths:
+                prev = spark.read.schema(round_rows).parquet(paths[-1]).select(entity, F.col("cluster").alias("prev"))
+                out = out.join(prev, entity, "left")
             else:
-                cents = centroids_from(prev, incidence, entity, feature)
-            done = workspace.write_unit(assign(entities, incidence, cents, entity, feature), unit)
-            cents.hits.unpersist()
-        current = spark.read.parquet(done)
+                out = out.withColumn("prev", F.lit(None).cast("int"))
+            done = workspace.write_unit(out.select(entity, "cluster", "distance", "prev"), unit)
+        cents.hits.unpersist()
         paths.append(done)
-        if prev is None:
-            row = current.agg(F.sum("distance").alias("cost"), F.count(F.lit(1)).alias("changed"),
-                              F.countDistinct("cluster").alias("clusters")).collect()[0]
-        else:
-            joined = current.join(prev.select(entity, F.col("cluster").alias("_prev")), entity, "left")
-            row = joined.agg(
-                F.sum("distance").alias("cost"),
-                F.count_if(F.col("_prev").isNull() | (F.col("_prev") != F.col("cluster"))).alias("changed"),
-                F.countDistinct("cluster").alias("clusters"),
-            ).collect()[0]
-        stats.append((r, float(row.cost or 0.0), int(row.changed), int(row.clusters)))
-        prev = current
-        if r >= 1 and row.changed == 0:
+        current = spark.read.schema(round_rows).parquet(done)
+        # The centroids of this round's clusters also give this round's statistics.
+        cents = centroids_from(current, incidence, entity, feature)
+        cost, changed, live = cents.stats
+        stats.append((r, cost, changed, live))
+        if r >= 1 and changed == 0:
             converged = True
             break
         if r >= max_iter:
             break
         r += 1
     if converged:
-        final = prev.select(entity, "cluster", "distance")
+        final = current.select(entity, "cluster", "distance")
     else:
-        cents = centroids_from(prev, incidence, entity, feature)
-        final = own_distances(entities, incidence, prev, cents, entity, feature)
+        final = own_distances(entities, incidence, current, cents, entity, feature)
     trace = _trace_frame(spark, stats)
     _report_run(spark, run_dir, r, converged, trace)
     return KMeansResult(final, r, converged, trace, paths)
