@@ -275,6 +275,16 @@ class KMeansResult:
         )
 
 
+def _empty_result(spark, keys: DataFrame, entity: str) -> KMeansResult:
+    """The result of a run without entities: no rows, no rounds."""
+    empty = keys.limit(0).select(entity, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
+    trace = spark.range(0).select(
+        F.lit(0).cast("int").alias("round"), F.lit(0.0).alias("cost"), F.lit(0).cast("bigint").alias("changed"),
+        F.lit(0).cast("int").alias("clusters"),
+    )
+    return KMeansResult(empty, 0, True, trace, [])
+
+
 def _trace_frame(spark, stats: list[tuple[int, float, int, int]]) -> DataFrame:
     """The per-round statistics as a DataFrame built from literals (no Python worker)."""
     rows = [
@@ -316,6 +326,8 @@ def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir:
     paths: list[str] = []
     stats: list[tuple[int, float, int, int]] = []
     cents = seed_centroids(seeds, incidence, entity, feature)
+    if not cents.summary:
+        return _empty_result(spark, entities.select(entity), entity)
     r = 0
     converged = False
     while True:
@@ -484,6 +496,8 @@ def kmeans_bounded(entities: DataFrame, seeds: DataFrame, run_dir: str, max_iter
         if done is None:
             if prev is None:
                 seed_rows = seeds.join(base, seeds[entity] == base["entity"]).select("cluster", "feats").collect()
+                if not seed_rows:
+                    return _empty_result(spark, base.select("entity").withColumnRenamed("entity", entity), entity)
                 clusters = sorted((int(s.cluster), 1, len(set(s.feats))) for s in seed_rows)
                 order = {c: i for i, (c, _, _) in enumerate(clusters)}
                 hits: dict[str, list[int]] = {}

@@ -143,3 +143,34 @@ def test_plant_kmeans_converges_or_stops_at_max_iter(spark, sf_small):
     assert res.rounds <= 2
     costs = [r.cost for r in res.trace.orderBy("round").collect()]
     assert all(b <= a + 1e-6 for a, b in zip(costs, costs[1:]))
+
+
+def test_kmeans_on_empty_input(spark):
+    inc = spark.createDataFrame([], "entity string, feature string")
+    ents = spark.createDataFrame([], "entity string, n bigint")
+    seeds = cl.seed_entities(ents, 3, 1)
+    res = cl.kmeans(ents, inc, seeds, workspace.fresh_dir(spark, "t_empty"))
+    assert res.assignment.count() == 0 and res.rounds == 0
+    feats = spark.createDataFrame([], "entity string, feats array<string>")
+    res = cl.kmeans_bounded(feats, cl.seed_entities(feats, 3, 1), workspace.fresh_dir(spark, "t_empty_rows"))
+    assert res.assignment.count() == 0
+
+
+def test_identical_seeds_share_a_cluster_and_k_above_entities(spark):
+    # Made-up incidence where b and c have the same set.
+    rows = [("a", "p"), ("b", "q"), ("c", "q")]
+    inc = spark.createDataFrame(rows, "entity string, feature string")
+    ents = inc.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
+    seeds = spark.createDataFrame([(0, "b"), (1, "c"), (2, "a")], "cluster int, entity string")
+    res = cl.kmeans(ents, inc, seeds, workspace.fresh_dir(spark, "t_same"), max_iter=5)
+    got = {r.entity: r.cluster for r in res.assignment.collect()}
+    assert got == {"a": 2, "b": 0, "c": 0}
+    assert cl.seed_entities(ents, 10, 1).count() == 3
+
+
+def test_mean_baseline_on_empty_test_set(spark):
+    from patternlab.operators import ratings as rt
+
+    split = spark.createDataFrame([(1, 1, 3.0, True)], "user_id long, movie_id long, rating double, is_train boolean")
+    r = rt.mean_baseline_rmse(split).collect()[0]
+    assert r.rmse is None and r.scored == 0
