@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patternlab.sources.plant_lines import parse_plant_lines, read_plant_text
@@ -26,7 +27,7 @@ def test_plant_text_numbered_in_file_order_across_splits(spark, sf, scratch_dir)
         spark.conf.set("spark.sql.files.maxPartitionBytes", prev)
     assert got == list(enumerate(lines))
     baskets = parse_plant_lines(numbered)
-    want = parse_plant_lines(src.select((F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("line_no")) - 1).alias("line_no"), "line"))
+    want = parse_plant_lines(src.select((F.row_number().over(Window.orderBy("line_no")) - 1).alias("line_no"), "line"))
     assert sorted(rows_of(baskets)) == sorted(rows_of(want))
 
 

@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patternlab import workspace
@@ -13,15 +14,9 @@ from patternlab.streaming.io import table_stream
 from tests.oracle import assert_same_rows, rows_of
 
 
-def _land(spark, df, folder, parts, start=0):
-    """Write ``df`` as ``parts`` Parquet files, one per write, into ``folder``."""
-    for i in range(parts):
-        chunk = df.where(F.col("_part") == i).drop("_part")
-        chunk.coalesce(1).write.mode("append").parquet(folder)
-
-
 def _chunks(df, order_col, parts):
-    return df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)) - 1)
+    """Tag rows with one of ``parts`` consecutive chunks in ``order_col`` order (small test tables)."""
+    return df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)) - 1)
 
 
 def test_park_counts_stream_equals_batch(spark, sf):
