@@ -148,3 +148,29 @@ def daily_counts(stream: DataFrame, job_dir: str, delay_seconds: int = 2 * DAY_S
     late = read_units(spark, root, "late", "late bigint").agg(F.coalesce(F.sum("late"), F.lit(0)).alias("late"))
     wm = read_units(spark, root, "maxima", maxima_schema).agg((F.max("max_ts") - F.lit(delay_seconds)).alias("watermark"))
     return DailyCounts(counts, late, wm)
+
+
+def daily_counts_windowed(stream: DataFrame, job_dir: str, delay: str = "2 days") -> DataFrame:
+    """Daily counts with Spark's own event-time watermark and one-day windows.
+
+    For feeds that land one file per feed batch, read with one file per
+    trigger: the micro-batches are then the feed batches, Spark's watermark
+    (the greatest event time of earlier micro-batches minus the delay) is the
+    feed's watermark, and a line whose day window already ended at or before
+    it is dropped as late. Update mode emits each day's running count; the
+    current result is the latest count per day. Lines with event times before
+    1970 would meet Spark's initial watermark of 0 in the first batch; the
+    per-batch ``daily_counts`` has no such edge.
+    """
+    spark = stream.sparkSession
+    good, _ = split_rating_lines(stream)
+    events = good.select(F.timestamp_seconds("ts").alias("event_time"))
+    per_day = (
+        events.withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", "1 day"))
+        .agg(F.count(F.lit(1)).alias("ratings"))
+        .select(F.to_date(F.col("window.start")).alias("day"), "ratings")
+    )
+    run_to_end(_start(per_day, job_dir, lambda b, e: {"updates": b}, "update"))
+    updates = read_units(spark, f"{job_dir}/out", "updates", "day date, ratings bigint", with_epoch=True)
+    return _latest_per_key(updates, ["day"], ["ratings"])

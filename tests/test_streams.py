@@ -102,3 +102,19 @@ def test_daily_counts_match_per_batch_processing(spark, sf, scratch_dir):
     assert late > 0
     single = sp.ratings_stream_daily_counts(spark, sf)
     assert {(r.day.toordinal() - 719163): r.ratings for r in single.collect()} == counts
+
+
+def test_windowed_daily_counts_with_one_file_per_feed_batch(spark, sf, scratch_dir):
+    # the first 60 feed batches (some lines arrive late), landed one file per batch in batch order
+    feed = spark.read.parquet(f"{sf}/rating_lines.parquet")
+    ids = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())[:60]
+    landing = os.path.join(scratch_dir, "feed")
+    for b in ids:
+        feed.where(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
+    small = feed.where(F.col("batch_id").isin(ids))
+    job = workspace.fresh_dir(spark, "test_windowed")
+    out = jobs.daily_counts_windowed(table_stream(spark, landing, feed.schema, 1), job)
+    good, _ = split_rating_lines(small)
+    counts, late = brute_daily_counts([(r.batch_id, r.ts) for r in good.select("batch_id", "ts").collect()], 172800)
+    assert late > 0
+    assert {(r.day.toordinal() - 719163): r.ratings for r in out.collect()} == counts
