@@ -22,12 +22,12 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, out_col: str, r
 
 
 def approx_median_per_key(df: DataFrame, key: str, value: str, out_col: str,
-                          accuracy: int = 10000) -> DataFrame:
+                          accuracy: int = 1000) -> DataFrame:
     """``key, n, out_col``: an actual value of the key at about the middle rank, and the exact count.
 
     percentile_approx returns one of the input values whose rank is within
-    n / accuracy of the requested rank; accuracy 10000 keeps the rank error
-    far below 1% of n.
+    n / accuracy of the requested rank; accuracy 1000 keeps the rank error at
+    a tenth of the 1% allowance while each group's summary stays small.
     """
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
