@@ -129,3 +129,9 @@ def local_path(path: str) -> str:
     if "://" in path or path.startswith("file:"):
         return path
     return os.path.abspath(path)
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Write an empty ``_SUCCESS`` marker into ``folder`` (for outputs not written by a DataFrame writer)."""
+    fs, hpath = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(hpath, False).close()

@@ -149,3 +149,17 @@ def test_approx_median_rank_within_one_percent(spark, sf):
         below = sum(1 for x in values if x < v)
         upto = sum(1 for x in values if x <= v)
         assert below <= 0.51 * n and upto >= 0.49 * n
+
+
+def test_fitted_model_is_reused(spark):
+    from patternlab import workspace
+
+    rows = [(u, m, float((u * 3 + m) % 5 + 1)) for u in range(1, 15) for m in range(1, 12)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    unit = workspace.fresh_dir(spark, "test_model_reuse")
+    first = fz.fit_factors(train, "rating", fz.AlsSettings(rank=3, max_iter=2, seed=1), reuse_unit=unit)
+    again = fz.fit_factors(train, "rating", fz.AlsSettings(rank=3, max_iter=2, seed=1), reuse_unit=unit)
+    assert first.path == again.path
+    a = sorted((r.user_id, r.movie_id, round(r.prediction, 5)) for r in fz.predict(first, train).collect())
+    b = sorted((r.user_id, r.movie_id, round(r.prediction, 5)) for r in fz.predict(again, train).collect())
+    assert a == b
