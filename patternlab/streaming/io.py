@@ -58,10 +58,26 @@ def committed_units(spark: SparkSession, root: str, name: str, before: int | Non
     return out
 
 
+def epoch_of(path: str) -> int:
+    """The micro-batch id in a unit path (``.../epoch=<id>/attempt=...``)."""
+    return int(path.split("epoch=", 1)[1].split("/", 1)[0])
+
+
 def read_units(spark: SparkSession, root: str, name: str, schema: T.StructType | str,
-               before: int | None = None, with_epoch: bool = False) -> DataFrame:
-    """All committed units of output ``name`` as one DataFrame (empty when there are none)."""
+               before: int | None = None, with_epoch: bool = False, after: int | None = None) -> DataFrame:
+    """All committed units of output ``name`` as one DataFrame (empty when there are none).
+
+    ``before`` / ``after`` keep only units of lower / higher micro-batch ids.
+    """
     paths = committed_units(spark, root, name, before)
+    if after is not None:
+        paths = [p for p in paths if epoch_of(p) > after]
+    return read_paths(spark, paths, schema, with_epoch)
+
+
+def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType | str,
+               with_epoch: bool = False) -> DataFrame:
+    """Committed unit folders as one DataFrame, optionally with their micro-batch id as ``_epoch``."""
     if not paths:
         df = spark.createDataFrame([], schema)
         return df.withColumn("_epoch", F.lit(None).cast("bigint")) if with_epoch else df

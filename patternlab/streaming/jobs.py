@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from patternlab.operators import ratings as rt
 from patternlab.sources.plant_lines import mining_items, parse_plant_lines
 from patternlab.sources.rating_lines import split_rating_lines
-from patternlab.streaming.io import read_units, run_to_end, unit_writer
+from patternlab import workspace
+from patternlab.streaming.io import committed_units, epoch_of, read_paths, read_units, run_to_end, unit_writer
 
 DAY_SECONDS = 86400
 
@@ -37,7 +38,30 @@ def _latest_per_key(updates: DataFrame, key: list[str], values: list[str]) -> Da
     return best.select(*key, *[F.col("_v." + v).alias(v) for v in values])
 
 
-def running_counts(stream: DataFrame, job_dir: str, key: list[str], out_col: str) -> DataFrame:
+COMPACT_AFTER = 200
+
+
+def current_values(spark, root: str, schema, key: list[str], values: list[str],
+                   compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Latest value per key from the update units, starting at the newest snapshot.
+
+    Once ``compact_after`` update units follow the newest snapshot, the
+    current values are written as a new snapshot unit (tagged with the last
+    micro-batch it covers), so later reads do not grow with the stream's age.
+    Older units stay where they are; readers simply skip them.
+    """
+    snaps = committed_units(spark, root, "snapshot")
+    start = epoch_of(snaps[-1]) if snaps else -1
+    recent = [p for p in committed_units(spark, root, "updates") if epoch_of(p) > start]
+    current = _latest_per_key(read_paths(spark, snaps[-1:] + recent, schema, with_epoch=True), key, values)
+    if len(recent) >= compact_after:
+        last = max(epoch_of(p) for p in recent)
+        workspace.write_unit(current, f"{root}/snapshot/epoch={last:012d}")
+    return current
+
+
+def running_counts(stream: DataFrame, job_dir: str, key: list[str], out_col: str,
+                   compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Keep ``count(*)`` per key over a stream; returns the current counts.
 
     A stateful streaming aggregation in update mode: every micro-batch emits
@@ -47,14 +71,13 @@ def running_counts(stream: DataFrame, job_dir: str, key: list[str], out_col: str
     spark = stream.sparkSession
     counts = stream.groupBy(*key).agg(F.count(F.lit(1)).alias(out_col))
     run_to_end(_start(counts, job_dir, lambda b, e: {"updates": b}, "update"))
-    schema = counts.schema
-    return _latest_per_key(read_units(spark, f"{job_dir}/out", "updates", schema, with_epoch=True), key, [out_col])
+    return current_values(spark, f"{job_dir}/out", counts.schema, key, [out_col], compact_after)
 
 
-def treatment_park_counts(stream: DataFrame, job_dir: str) -> DataFrame:
+def treatment_park_counts(stream: DataFrame, job_dir: str, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Running records per (yr, park_name) for present park names."""
     present = stream.where(F.col("park_name").isNotNull() & (F.col("park_name") != ""))
-    return running_counts(present.select("yr", "park_name"), job_dir, ["yr", "park_name"], "records")
+    return running_counts(present.select("yr", "park_name"), job_dir, ["yr", "park_name"], "records", compact_after)
 
 
 def plant_state_counts(stream: DataFrame, job_dir: str) -> DataFrame:
@@ -69,8 +92,7 @@ def rating_item_means(stream: DataFrame, job_dir: str) -> DataFrame:
     good, _ = split_rating_lines(stream)
     agg = good.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("_sum"))
     run_to_end(_start(agg, job_dir, lambda b, e: {"updates": b}, "update"))
-    cur = _latest_per_key(read_units(spark, f"{job_dir}/out", "updates", agg.schema, with_epoch=True),
-                          ["movie_id"], ["ratings", "_sum"])
+    cur = current_values(spark, f"{job_dir}/out", agg.schema, ["movie_id"], ["ratings", "_sum"])
     return cur.select("movie_id", "ratings", (F.col("_sum") / F.col("ratings")).alias("mean"))
 
 

@@ -118,3 +118,19 @@ def test_windowed_daily_counts_with_one_file_per_feed_batch(spark, sf, scratch_d
     counts, late = brute_daily_counts([(r.batch_id, r.ts) for r in good.select("batch_id", "ts").collect()], 172800)
     assert late > 0
     assert {(r.day.toordinal() - 719163): r.ratings for r in out.collect()} == counts
+
+
+def test_snapshots_keep_running_counts_exact(spark, sf, scratch_dir):
+    src = spark.read.parquet(f"{sf}/tree_treatments.parquet")
+    staged = _chunks(src, "record_id", 6).persist()
+    landing = os.path.join(scratch_dir, "landing")
+    job = workspace.fresh_dir(spark, "test_snapshots")
+    want = sorted(rows_of(tp.park_counts_by_year(spark, sf)))
+    staged.where("_part < 3").drop("_part").repartition(3).write.parquet(landing)
+    jobs.treatment_park_counts(table_stream(spark, landing, src.schema, 1), job, compact_after=2)
+    staged.where("_part >= 3").drop("_part").repartition(3).write.mode("append").parquet(landing)
+    out = jobs.treatment_park_counts(table_stream(spark, landing, src.schema, 1), job, compact_after=2)
+    assert sorted(rows_of(out)) == want
+    again = jobs.treatment_park_counts(table_stream(spark, landing, src.schema, 1), job, compact_after=2)
+    assert sorted(rows_of(again)) == want
+    assert len(workspace.list_units(spark, f"{job}/out/snapshot", "epoch=")) >= 1
