@@ -102,7 +102,8 @@ class IngestResult:
     quarantine: DataFrame  # invalid feed rows with their batch_id
 
 
-def rating_ingest(base: DataFrame, stream: DataFrame, job_dir: str) -> IngestResult:
+def rating_ingest(base: DataFrame, stream: DataFrame, job_dir: str,
+                  compact_after: int = COMPACT_AFTER) -> IngestResult:
     """Keep the ratings table current with the rating feed.
 
     Each micro-batch quarantines its invalid lines and writes its valid
@@ -118,10 +119,19 @@ def rating_ingest(base: DataFrame, stream: DataFrame, job_dir: str) -> IngestRes
         return {"deltas": rt.latest_ratings(good.select(*rt.KEY, "rating", "ts")), "quarantine": bad}
 
     run_to_end(_start(stream, job_dir, parts))
+    root = f"{job_dir}/out"
     delta_schema = "user_id bigint, movie_id bigint, rating double, ts bigint"
-    deltas = read_units(spark, f"{job_dir}/out", "deltas", delta_schema)
-    bad = read_units(spark, f"{job_dir}/out", "quarantine", stream.schema)
-    return IngestResult(rt.upsert_latest(base, deltas), bad)
+    # Start from the newest snapshot of the merged table, if any, and merge the
+    # deltas after it; after many deltas, the merged table becomes a new snapshot.
+    snaps = committed_units(spark, root, "snapshot")
+    start = epoch_of(snaps[-1]) if snaps else -1
+    current_base = read_paths(spark, snaps[-1:], delta_schema) if snaps else base
+    recent = [p for p in committed_units(spark, root, "deltas") if epoch_of(p) > start]
+    ratings = rt.upsert_latest(current_base, read_paths(spark, recent, delta_schema))
+    if len(recent) >= compact_after:
+        workspace.write_unit(ratings, f"{root}/snapshot/epoch={max(epoch_of(p) for p in recent):012d}")
+    bad = read_units(spark, root, "quarantine", stream.schema)
+    return IngestResult(ratings, bad)
 
 
 @dataclass

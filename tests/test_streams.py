@@ -56,7 +56,7 @@ def test_ingest_replay_changes_nothing(spark, sf, scratch_dir):
     feed.where("batch_id < 1000").write.parquet(landing)
     base = spark.read.parquet(f"{sf}/movie_ratings.parquet")
     job = workspace.fresh_dir(spark, "test_ingest")
-    jobs.rating_ingest(base, table_stream(spark, landing, feed.schema, 1), job)
+    jobs.rating_ingest(base, table_stream(spark, landing, feed.schema, 1), job, compact_after=1)
     # the rest of the feed, plus a re-delivery of lines already merged
     feed.where("batch_id >= 1000").write.mode("append").parquet(landing)
     feed.where("batch_id < 50").write.mode("append").parquet(landing)
