@@ -68,3 +68,17 @@ def test_pair_distance_zero_only_for_equal_sets(spark, sf):
     for r in cp.state_pair_distance(spark, sf).collect():
         a, b = prof[r.entity_a], prof[r.entity_b]
         assert r.distance == len(a ^ b) and r.shared == len(a & b)
+
+
+def test_nearest_states_follow_pair_distances(spark, sf):
+    pairs = cp.state_pair_distance(spark, sf).collect()
+    dist = {}
+    for r in pairs:
+        dist.setdefault(r.entity_a, []).append((r.distance, r.entity_b))
+        dist.setdefault(r.entity_b, []).append((r.distance, r.entity_a))
+    got = {}
+    for r in cp.state_nearest_states(spark, sf).collect():
+        got.setdefault(r.entity, []).append((r.rank, r.neighbour, r.distance))
+    for e, others in dist.items():
+        want = [(i + 1, b, d) for i, (d, b) in enumerate(sorted(others)[:3])]
+        assert sorted(got[e]) == want
