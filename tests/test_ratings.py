@@ -163,3 +163,11 @@ def test_fitted_model_is_reused(spark):
     a = sorted((r.user_id, r.movie_id, round(r.prediction, 5)) for r in fz.predict(first, train).collect())
     b = sorted((r.user_id, r.movie_id, round(r.prediction, 5)) for r in fz.predict(again, train).collect())
     assert a == b
+
+
+def test_random_split_option_keeps_every_row(spark, sf):
+    cur = rp.current_ratings(spark, sf)
+    split = rt.random_split(cur, seed=123)
+    assert split.count() == cur.count()
+    share = split.agg(F.avg(F.col("is_train").cast("double"))).collect()[0][0]
+    assert 0.77 < share < 0.83
