@@ -25,22 +25,24 @@ _ROOT = "patternlab"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, creating one only for local mode."""
+    """The configured checkpoint folder, the same one in every session that names it.
+
+    Spark gives each session a random subfolder for its own checkpoints; job
+    state that a later process must find stays out of it.
+    """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(base)
-    if not base:
-        if not sc.master.startswith("local"):
+        return base.rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running patternlab jobs on a cluster"
             )
-        base = tempfile.mkdtemp(prefix="patternlab-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir()
-    return base.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="patternlab-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def source_key(*parts: object) -> str:
@@ -120,8 +122,7 @@ def write_table(df: DataFrame, job: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    out = spark.read.parquet(target)
-    return out.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def local_path(path: str) -> str:
