@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+_WITH_BLANKS = re.compile(r" +[^ ]*|[^ ]+")
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -47,3 +49,12 @@ def mix64(values: np.ndarray) -> np.ndarray:
     x *= np.uint64(0xC4CEB9FE1A85EC53)
     x ^= x >> np.uint64(33)
     return x
+
+
+def blank_words(text: str) -> list[str]:
+    """The text with one more blank in front, cut before each run of blanks; the first blank of each part is left out."""
+    if not text:
+        return []
+    if "  " not in text and text[-1] != " " and text[0] != " ":
+        return text.split(" ")
+    return [w[1:] for w in _WITH_BLANKS.findall(" " + text)]

@@ -22,12 +22,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patternlab.llm.arrays import map_texts
+from patternlab.llm.arrays import blank_words, map_texts
 
 BLANK = "▁"
 LIMIT = 4096
 _KNOWN_WORDS = 200_000
-_WITH_BLANKS = re.compile(r" +[^ ]*|[^ ]+")
 
 
 @lru_cache(2)
@@ -59,7 +58,7 @@ class _Counter:
 
     def __call__(self, texts: list[str]) -> pa.Array:
         # Blanks are escaped by a sign of their own, which a text may also hold.
-        split = [self._words(t.replace(BLANK, " ")) for t in texts]
+        split = [blank_words(t.replace(BLANK, " ")) for t in texts]
         new = list(set().union(*split).difference(self.counts))
         if len(self.counts) > _KNOWN_WORDS:
             self.counts = dict(self.whole)
@@ -68,15 +67,6 @@ class _Counter:
         get = self.counts.__getitem__
         return pa.array(np.fromiter((sum(map(get, words)) for words in split), np.int64, len(split)))
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """Words without their first blank; the library puts one before a text, and so before each word."""
-        if not text:
-            return []
-        if "  " not in text and text[-1] != " " and text[0] != " ":
-            return text.split(" ")
-        return [w[1:] for w in _WITH_BLANKS.findall(" " + text)]
-
 
 def token_count(text: Column, model: bytes) -> Column:
     """Number of tokens of each whole text, without begin and end tokens."""
