@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patternlab.llm import language, mixing, personal_data, token_counts
+from patternlab.llm import language, mixing, near_copies, near_vectors, nearest, personal_data, pieces, token_counts
 
 FOLDS = 5
 VOCABULARY = "piece_bpe_32k.model"
@@ -47,3 +47,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, and whether it is longer than a context window."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary_path())
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of all documents that share most of their shingles."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings of one label by cosine."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return nearest.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as vocabulary pieces, with its n best segmentations and whether it decodes to its text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.checked_pieces(docs, vocabulary_path())

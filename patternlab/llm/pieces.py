@@ -380,3 +380,12 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text", n: in
     with open(model_path, "rb") as f:
         model = f.read()
     return docs.withColumn(out, encode(F.col(text), model, n))
+
+
+def checked_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", n: int = N_BEST) -> DataFrame:
+    """``key, ids, n_best, round_trip``: each text's pieces, and whether decoding gives the text back."""
+    with open(model_path, "rb") as f:
+        model = f.read()
+    found = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"), encode(F.col(text), model, n).alias("_pieces"))
+    same = decode(F.col("_pieces.ids"), model) == F.col("_text")
+    return found.select(key, "_pieces.ids", "_pieces.n_best", same.alias("round_trip"))
