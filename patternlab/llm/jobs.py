@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patternlab.llm import language, mixing, near_copies, near_vectors, nearest, personal_data, pieces, token_counts
+from patternlab.llm import (
+    language,
+    mixing,
+    near_copies,
+    near_vectors,
+    nearest,
+    perplexity,
+    personal_data,
+    pieces,
+    token_counts,
+    toxicity,
+)
 
 FOLDS = 5
 VOCABULARY = "piece_bpe_32k.model"
@@ -68,3 +79,16 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as vocabulary pieces, with its n best segmentations and whether it decodes to its text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pieces.checked_pieces(docs, vocabulary_path())
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the good ones, and whether it is kept."""
+    labels = _table(spark, folder, "labels")
+    return perplexity.perplexities(_table(spark, folder, "documents"), labels.where((F.col("quality") == 1) & ~held_out()))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    found = toxicity.toxicity(docs, _table(spark, folder, "labels").where(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
