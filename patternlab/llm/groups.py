@@ -19,21 +19,26 @@ from patternlab import workspace
 
 
 def cells(rows: DataFrame, keys: list[str], member: str, block: int) -> DataFrame:
-    """``rows`` in groups of two members or more, once for each cell they belong to.
+    """``member`` of groups of two or more, with ``keys``, once for each cell it belongs to.
 
     Adds ``cell``, equal for rows that meet, and ``side``: -1 in cells where all
     rows are compared, else 0 or 1 for the block, where only rows of different
-    sides are. Null keys form no group. Cells come sorted, each in one partition.
+    sides are. Of groups with the same members only the one of the smallest keys
+    is used. Null keys form no group. Join what is compared to the result, so
+    that it isn't moved for members without company.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(member)).alias("_members"))
+    groups = groups.where("_n > 1").groupBy("_n", "_members").agg(F.min(F.struct(*keys)).alias("_keys"))
     parts = F.ceil(F.col("_n") / block).cast("int")
     own, other = F.col("_own"), F.col("_other")
     return (
-        rows.join(sizes, keys)
-        .withColumns({"_own": F.pmod(F.xxhash64(member), parts).cast("int"), "_parts": parts})
+        rows.select(*keys, member)
+        .join(groups.select("_keys.*", parts.alias("_parts")), keys)
+        .withColumn("_own", F.pmod(F.xxhash64(member), F.col("_parts")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
         .withColumn("cell", F.xxhash64(*keys, F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.when(own == other, -1).otherwise((own > other).cast("int")))
+        .drop("_own", "_other", "_parts")
     )
 
 

@@ -181,16 +181,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     texts = signed.join(classes.select(F.col("first").alias("id"), "copies"), "id").dropDuplicates(["id"])
     texts = workspace.write_table(texts.select("id", "copies", "signature", "bands"), "distinct_texts")
 
-    banded = texts.select("id", "signature", F.explode("bands").alias("band"))
-    ties = in_cells(cells(banded, ["band"], "id", SIGNED_BLOCK), ["id", "signature"], _likely, "a long, b long")
+    met = cells(texts.select("id", F.explode("bands").alias("band")), ["band"], "id", SIGNED_BLOCK)
+    ties = in_cells(met.join(texts.select("id", "signature"), "id"), ["id", "signature"], _likely, "a long, b long")
     families = workspace.write_table(components(ties), "text_families")
 
-    members = texts.select("id", "copies").join(families, "id")
-    whole = members.join(rows, "id")
-    found = workspace.write_table(
-        in_cells(cells(whole, ["component"], "id", TEXT_BLOCK), ["id", "copies", "text"], _similar, "id long, links long, low long"),
-        "text_links",
-    )
+    met = cells(families, ["component"], "id", TEXT_BLOCK).join(texts.select("id", "copies"), "id").join(rows, "id")
+    found = workspace.write_table(in_cells(met, ["id", "copies", "text"], _similar, "id long, links long, low long"), "text_links")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
 

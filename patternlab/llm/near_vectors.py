@@ -61,14 +61,14 @@ def buckets(units: np.ndarray) -> np.ndarray:
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``id, copies, label, vector`` of one vector length each with their ``buckets``."""
+    """``id, label, length, buckets`` for rows ``id, label, vector``."""
     for batch in batches:
         lengths = batch.column("vector").value_lengths().to_numpy()
         for size in np.unique(lengths):
             own = batch.filter(pa.array(lengths == size))
             vectors = own.column("vector").flatten().to_numpy().reshape(len(own), size)
             names = pa.FixedSizeListArray.from_arrays(pa.array(buckets(unit_vectors(vectors)).ravel()), TABLES).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, names], [*own.schema.names, "buckets"])
+            yield pa.record_batch({"id": own.column("id"), "label": own.column("label"), "length": np.full(len(own), size, np.int32), "buckets": names})
 
 
 def _compare(threshold: float):
@@ -102,11 +102,11 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
         good.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct_vectors"
     )
     kind = dict(classes.dtypes)
-    hashed = classes.select("id", "copies", "label", "vector").mapInArrow(
-        _hashed, f"id {kind['id']}, copies long, label {kind['label']}, vector {kind['vector']}, buckets array<long>"
+    hashed = classes.select("id", "label", "vector").mapInArrow(
+        _hashed, f"id {kind['id']}, label {kind['label']}, length int, buckets array<long>"
     )
-    spread = hashed.select("id", "copies", "label", "vector", F.size("vector").alias("length"), F.posexplode("buckets").alias("table", "bucket"))
-    met = cells(spread, ["label", "length", "table", "bucket"], "id", BLOCK)
+    spread = hashed.select("id", "label", "length", F.posexplode("buckets").alias("table", "bucket"))
+    met = cells(spread, ["label", "length", "table", "bucket"], "id", BLOCK).join(classes.select("id", "copies", "vector"), "id")
     found = workspace.write_table(
         in_cells(met, ["id", "copies", "table", "vector"], _compare(threshold), "id long, links long, low long"), "vector_links"
     )
