@@ -2,7 +2,7 @@
 
 An interpolated modified Kneser-Ney model of order 4 is counted over all
 trusted documents. Its signs are the ``SIGNS - 1`` most frequent characters of
-that text and one for all others. Counts are summed by n-gram, joined with the
+all documents and one for all others. Counts are summed by n-gram, joined with the
 sums of their contexts and with the shorter n-grams, one order after another;
 the finished table holds at most ``SIGNS ** 4`` probabilities, whatever the
 size of the text, and goes to every task.
@@ -82,9 +82,9 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
     return tuple(float(np.clip(k - (k + 1) * y * b / a, 0.05, k - 0.05)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
-def learn(trusted: DataFrame, text: str = "text") -> tuple[str, list[tuple[np.ndarray, ...]]]:
+def learn(trusted: DataFrame, docs: DataFrame, text: str = "text") -> tuple[str, list[tuple[np.ndarray, ...]]]:
     """The alphabet, and by order the n-grams with their probabilities and the contexts with their weights of the rest."""
-    texts = workspace.write_table(trusted.select(F.col(text).alias("text")).dropna().mapInArrow(_sums(lambda t: _points(t).astype(np.int32)), "code int, n long"), "characters")
+    texts = workspace.write_table(docs.select(F.col(text).alias("text")).dropna().mapInArrow(_sums(lambda t: _points(t).astype(np.int32)), "code int, n long"), "characters")
     common = texts.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(SIGNS - 1).collect()
     alphabet = "".join(chr(r["code"]) for r in common)
 
@@ -149,7 +149,9 @@ def surprise(text: Column, alphabet: str, model: list[tuple[np.ndarray, ...]]) -
 def perplexities(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """``key, perplexity, low, high, kept`` for every document; ``trusted`` holds the ids of trusted ones."""
     ids = trusted.select(F.col(key).alias("_trusted")).dropna().distinct()
-    alphabet, model = learn(docs.join(ids, F.col(key) == F.col("_trusted"), "left_semi"), text)
+    # Trusted ids grow with the documents, so they are never broadcast, however few there are.
+    good = docs.join(ids.hint("merge"), F.col(key) == F.col("_trusted"), "left_semi")
+    alphabet, model = learn(good, docs, text)
     scored = workspace.write_table(
         docs.select(
             F.col(key).alias("id"), F.col(lang).alias("lang"), F.length(text).alias("length"),

@@ -45,6 +45,7 @@ SECOND_PERSON = frozenset(
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 FEATURES = ("density", "hits", "kinds", "weight", "near_you", "capitals", "marks", "disguised", "length")
 _TOKEN = re.compile(r"[^\W_](?:[^\W_]|[@$!*](?=[^\W_]))*")
+_CAPITAL = re.compile("[A-ZÀ-ÖØ-Þ]")
 _RESULT = pa.struct([(f, pa.float64()) for f in FEATURES])
 
 
@@ -100,7 +101,7 @@ def features(text: Column, lexicon: dict[str, float]) -> Column:
         near = sum(not SECOND_PERSON.isdisjoint(words[max(0, k - NEAR) : k + NEAR + 1]) for k in hits)
         signs, n = max(1, len(text)), max(1, len(words))
         odd = 0 if text.isascii() and text.isalpha() else sum(not w.isalpha() and not w.isdigit() for w in words)
-        capitals = len(text) - sum(map(str.__eq__, text, text.lower())) if len(text) == len(text.lower()) else 0
+        capitals = len(_CAPITAL.findall(text))
         return (len(hits) / n, float(len(hits)), float(len({words[k] for k in hits})), sum(known[words[k]] for k in hits) / n,
                 near / n, capitals / signs, (text.count("!") + text.count("?")) / signs, odd / n, log1p(n))
 
