@@ -71,7 +71,7 @@ def in_cells(met: DataFrame, columns: list[str], compare: Callable[[pa.Table], d
 
 def pairs_of(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the rows to compare in a cell with these sides."""
-    if side.min() == side.max():
+    if side[0] < 0:
         return np.triu_indices(len(side), 1)
     a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
     return np.repeat(a, len(b)), np.tile(b, len(a))

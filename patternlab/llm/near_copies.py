@@ -159,7 +159,7 @@ def _similar(cell: pa.Table) -> dict:
         both += part @ part.T
     linked = both >= SIMILARITY * (sizes[:, None] + sizes - both) - 1e-6
     np.fill_diagonal(linked, False)
-    if side.min() != side.max():
+    if side[0] >= 0:
         linked &= side[:, None] != side
     low = smallest_linked(ids, *np.nonzero(linked))
     return {"id": ids, "links": (linked @ copies).astype(np.int64), "low": low}

@@ -79,7 +79,7 @@ def _compare(threshold: float):
         units = unit_vectors(vectors.flatten().to_numpy().reshape(len(ids), -1))
         linked = units @ units.T >= threshold
         np.fill_diagonal(linked, False)
-        if side.min() != side.max():
+        if side[0] >= 0:
             linked &= side[:, None] != side
         low = smallest_linked(ids, *np.nonzero(linked))
         if linked.any():

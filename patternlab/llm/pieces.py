@@ -202,6 +202,7 @@ class Words:
         ahead = self.best[: end + 1, word].tolist()
         score = [s[:end, word].tolist() for s in self.score]
         agenda = [(-ahead[end], next(order), end, 0.0, None)]
+        seen = [0] * (end + 1)  # none of the n best passes a place that n better ones have passed
         found = []
         while agenda and len(found) < n:
             _, _, at, done, path = heapq.heappop(agenda)
@@ -212,6 +213,9 @@ class Words:
                     ids += self.ids(word, start, size)
                 found.append((done, ids))
                 continue
+            seen[at] += 1
+            if seen[at] > n:
+                continue
             for k in range(min(at, len(score))):
                 start = at - k - 1
                 total = done + score[k][start]

@@ -46,7 +46,8 @@ def whole_words(model: bytes) -> dict[str, int]:
     if any(re.search(f"[^{BLANK}]{BLANK}", p) for p in pieces) or sp.encode("a  b ", out_type=str)[0] != f"{BLANK}a":
         raise ValueError("pieces of this vocabulary reach across words")
     words = [p[1:] for p in pieces if p[0] == BLANK and BLANK not in p[1:] and len(p) > 1]
-    return {w: 1 for w, ids in zip(words, sp.encode(words, num_threads=1)) if len(ids) == 1}
+    alone = {w: 1 for w, ids in zip(words, sp.encode(words, num_threads=1)) if len(ids) == 1}
+    return alone | {"": len(sp.encode("a ")) - len(sp.encode("a"))}  # a blank at the end of a text
 
 
 class _Counter:

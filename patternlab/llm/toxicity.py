@@ -72,14 +72,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """The ``LEXICON`` entries most typical of toxic texts, with the logarithm of how much more frequent they are there."""
+    """The ``LEXICON`` entries most typical of toxic texts, with the logarithm of their odds ratio."""
     total, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not toxic or toxic == total:
         return {}
     counts = labelled.select("text", "toxic").mapInArrow(_counted, "entry string, docs long, toxic long")
     counts = counts.groupBy("entry").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
     share = toxic / total
-    ratio = (F.col("toxic") + share) / ((F.col("docs") + 1) * share)
+    ratio = (F.col("toxic") + 0.5) / (F.col("docs") - F.col("toxic") + 0.5) * ((1 - share) / share)
     # A chance of about 1 in 1000 that a neutral entry gets there, at any number of documents.
     sure = F.col("toxic") - F.col("docs") * share > 3 * F.sqrt(F.col("docs") * share * (1 - share)) + 1
     best = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO) & sure).orderBy(F.desc(ratio * F.sqrt("toxic")), "entry")
