@@ -102,14 +102,19 @@ def state_centroid_update(spark: SparkSession, folder: str, k: int = 3, seed: in
     )
 
 
+def _run_key(spark: SparkSession, folder: str, *settings: int) -> str:
+    """Names runs by their settings and by what the tables held, so that changed tables start afresh."""
+    tables = [f"{workspace.local_path(folder)}/{t}.parquet" for t in ("plant_lines", "territories")]
+    return workspace.source_key(*tables, workspace.input_record(spark, *tables), *settings)
+
+
 def run_state_kmeans(spark: SparkSession, folder: str, k: int = 10, seed: int = 123,
                      max_iter: int = 100) -> cl.KMeansResult:
     """Seeded k-means over the allowed territories; rounds are saved and a rerun resumes."""
     inc = allowed_incidence(spark, folder).checkpoint(eager=True)
     ents = _entities(inc)
     seeds = cl.seed_entities(ents, k, seed)
-    key = workspace.source_key(workspace.local_path(folder), "state", k, seed, max_iter)
-    run_dir = workspace.job_dir(spark, "state_kmeans", key)
+    run_dir = workspace.open_run(spark, "state_kmeans", _run_key(spark, folder, k, seed, max_iter))
     return cl.kmeans(ents, inc, seeds, run_dir, max_iter)
 
 
@@ -184,7 +189,7 @@ def run_plant_kmeans(spark: SparkSession, folder: str, k: int = 8, seed: int = 1
     are map-only passes with the centroids inlined; otherwise the rounds join
     the incidence table with the centroid table.
     """
-    key = workspace.source_key(workspace.local_path(folder), "plant", k, seed, max_iter)
+    key = _run_key(spark, folder, k, seed, max_iter)
     terr = territories(spark, folder).select("code").distinct()
     if terr.count() <= BOUNDED_FEATURES:
         codes = sorted(r.code for r in terr.collect())
@@ -197,13 +202,13 @@ def run_plant_kmeans(spark: SparkSession, folder: str, k: int = 8, seed: int = 1
             F.array_distinct(F.filter(fields, lambda x: F.array_contains(allowed, x))).alias("feats"),
         )
         seeds = cl.seed_entities(ents, k, seed)
-        run_dir = workspace.job_dir(spark, "plant_kmeans_rows", key)
+        run_dir = workspace.open_run(spark, "plant_kmeans_rows", key)
         return cl.kmeans_bounded(ents, seeds, run_dir, max_iter)
     ents, inc = plant_entities(spark, folder)
     ents = ents.checkpoint(eager=True)
     inc = inc.checkpoint(eager=True)
     seeds = cl.seed_entities(ents, k, seed)
-    run_dir = workspace.job_dir(spark, "plant_kmeans", key)
+    run_dir = workspace.open_run(spark, "plant_kmeans", key)
     return cl.kmeans(ents, inc, seeds, run_dir, max_iter)
 
 

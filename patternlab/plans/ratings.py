@@ -91,20 +91,13 @@ def _split_checkpointed(spark, folder, seed):
     return split(spark, folder, seed).checkpoint(eager=True)
 
 
-def _model_unit(spark, folder, label, seed, rank):
-    key = workspace.source_key(workspace.local_path(folder), "als", label, seed, rank, 5, 0.01)
-    return workspace.job_dir(spark, "als_model", key)
-
-
 def als_predictions(spark: SparkSession, folder: str, seed: int = SEED, rank: int = 70) -> DataFrame:
     """Fit rank-70 ALS on the training ratings and predict the test pairs it can.
 
-    The model is saved under a folder keyed by the input and settings; later
-    jobs on the same input load it instead of fitting again.
+    The fitted model is saved; ``factorization.load_factors`` loads it again.
     """
     s = _split_checkpointed(spark, folder, seed)
-    fm = fz.fit_factors(rt.training(s), "rating", fz.AlsSettings(rank=rank, seed=seed),
-                        reuse_unit=_model_unit(spark, folder, "rating", seed, rank))
+    fm = fz.fit_factors(rt.training(s), "rating", fz.AlsSettings(rank=rank, seed=seed))
     return fz.predict(fm, rt.testing(s).select("user_id", "movie_id", "rating")).select(
         "user_id", "movie_id", "rating", "prediction"
     )
@@ -120,8 +113,7 @@ def biased_als_rmse(spark: SparkSession, folder: str, seed: int = SEED, rank: in
     s = _split_checkpointed(spark, folder, seed)
     train = rt.training(s)
     inter = rt.interactions(train).checkpoint(eager=True)
-    fm = fz.fit_factors(inter, "interaction", fz.AlsSettings(rank=rank, seed=seed),
-                        reuse_unit=_model_unit(spark, folder, "interaction", seed, rank))
+    fm = fz.fit_factors(inter, "interaction", fz.AlsSettings(rank=rank, seed=seed))
     mu = rt.global_mean_value(train)
     pred = fz.predict(fm, rt.testing(s).select("user_id", "movie_id", "rating"))
     pred = rt.with_means(pred, train, how="inner")

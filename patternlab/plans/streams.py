@@ -16,7 +16,10 @@ from patternlab.streaming.io import table_stream
 
 
 def _job(spark: SparkSession, name: str, path: str) -> str:
-    return workspace.job_dir(spark, name, workspace.source_key(workspace.local_path(path)))
+    """A folder of stream state; a table in a single file is a new stream once it was replaced."""
+    path = workspace.local_path(path)
+    record = workspace.input_record(spark, path) if workspace.is_file(spark, path) else ""
+    return workspace.job_dir(spark, name, workspace.source_key(path, record))
 
 
 def treatment_stream_park_counts(spark: SparkSession, folder: str) -> DataFrame:

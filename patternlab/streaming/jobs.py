@@ -121,15 +121,14 @@ def rating_ingest(base: DataFrame, stream: DataFrame, job_dir: str,
     run_to_end(_start(stream, job_dir, parts))
     root = f"{job_dir}/out"
     delta_schema = "user_id bigint, movie_id bigint, rating double, ts bigint"
-    # Start from the newest snapshot of the merged table, if any, and merge the
-    # deltas after it; after many deltas, the merged table becomes a new snapshot.
+    # A snapshot merges the deltas before it, never the base table, whose new rows must still count.
     snaps = committed_units(spark, root, "snapshot")
     start = epoch_of(snaps[-1]) if snaps else -1
-    current_base = read_paths(spark, snaps[-1:], delta_schema) if snaps else base
     recent = [p for p in committed_units(spark, root, "deltas") if epoch_of(p) > start]
-    ratings = rt.upsert_latest(current_base, read_paths(spark, recent, delta_schema))
+    feed = rt.latest_ratings(read_paths(spark, snaps[-1:] + recent, delta_schema))
+    ratings = rt.upsert_latest(base, feed)
     if len(recent) >= compact_after:
-        workspace.write_unit(ratings, f"{root}/snapshot/epoch={max(epoch_of(p) for p in recent):012d}")
+        workspace.write_unit(feed, f"{root}/snapshot/epoch={max(epoch_of(p) for p in recent):012d}")
     bad = read_units(spark, root, "quarantine", stream.schema)
     return IngestResult(ratings, bad)
 

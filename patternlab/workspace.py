@@ -56,6 +56,33 @@ def job_dir(spark: SparkSession, job: str, key: str) -> str:
     return f"{checkpoint_root(spark)}/{_ROOT}/{job}/{key}"
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.getFileStatus(hpath).isFile()
+
+
+def input_record(spark: SparkSession, *paths: str) -> str:
+    """File count, total bytes and latest change of the tables at ``paths``."""
+    files = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        files += [(st.getLen(), st.getModificationTime()) for st in fs.listStatus(hpath)]
+    return f"{len(files)}:{sum(f[0] for f in files)}:{max((f[1] for f in files), default=0)}"
+
+
+def open_run(spark: SparkSession, job: str, key: str) -> str:
+    """The folder of the job's unfinished run for ``key``, or of a new run.
+
+    A run is finished once its ``report`` is committed; it is never continued,
+    so calling a job again computes its result again.
+    """
+    root = job_dir(spark, job, key)
+    runs = list_units(spark, root, "run=")
+    if runs and committed_attempt(spark, f"{root}/{runs[-1]}/report") is None:
+        return f"{root}/{runs[-1]}"
+    return f"{root}/run={len(runs):06d}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never used folder for one run of a batch job."""
     return f"{checkpoint_root(spark)}/{_ROOT}/{job}/run={uuid.uuid4().hex}"

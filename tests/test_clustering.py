@@ -1,3 +1,4 @@
+import os
 from fractions import Fraction
 
 import pytest
@@ -102,10 +103,25 @@ def test_state_kmeans_matches_brute_force(spark, sf):
 
 
 def test_kmeans_resumes_from_saved_rounds(spark, sf):
-    first = cp.run_state_kmeans(spark, sf, k=3, seed=9)
-    again = cp.run_state_kmeans(spark, sf, k=3, seed=9)
-    assert again.round_paths == first.round_paths
-    assert sorted(rows_of(again.assignment)) == sorted(rows_of(first.assignment))
+    inc = cp.allowed_incidence(spark, sf)
+    ents = inc.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
+    seeds = cl.seed_entities(ents, 3, 9)
+    run_dir = workspace.fresh_dir(spark, "test_resume")
+    stopped = cl.kmeans(ents, inc, seeds, run_dir, max_iter=1)
+    resumed = cl.kmeans(ents, inc, seeds, run_dir, max_iter=50)
+    assert resumed.round_paths[:2] == stopped.round_paths
+    assert sorted(rows_of(resumed.assignment)) == sorted(rows_of(cp.state_kmeans(spark, sf, k=3, seed=9)))
+
+
+def test_kmeans_notices_a_changed_table(spark, sf_small, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    spark.read.parquet(f"{sf_small}/territories.parquet").write.parquet(f"{folder}/territories.parquet")
+    lines = spark.read.parquet(f"{sf_small}/plant_lines.parquet")
+    lines.where("line_no % 2 = 0").write.parquet(f"{folder}/plant_lines.parquet")
+    before = sorted(rows_of(cp.state_kmeans(spark, folder, k=3)))
+    assert sorted(rows_of(cp.state_kmeans(spark, folder, k=3))) == before
+    lines.where("line_no % 2 = 1").write.mode("append").parquet(f"{folder}/plant_lines.parquet")
+    assert sorted(rows_of(cp.state_kmeans(spark, folder, k=3))) == sorted(rows_of(cp.state_kmeans(spark, sf_small, k=3))) != before
 
 
 def test_sweep_sizes_cover_all_entities(spark, sf):

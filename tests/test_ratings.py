@@ -89,7 +89,7 @@ def test_als_scores_exactly_the_warm_test_rows_and_uses_dot_products(spark):
     rows.append((2**40 + 1, 2, 4.0, False))
     rows.append((999, 1, 3.0, False))  # cold user
     split = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, is_train boolean")
-    fm = fz.fit_factors(rt.training(split), "rating", fz.AlsSettings(rank=4, max_iter=5, seed=1), save=True)
+    fm = fz.fit_factors(rt.training(split), "rating", fz.AlsSettings(rank=4, max_iter=5, seed=1))
     pred = fz.predict(fm, rt.testing(split)).collect()
     train = rt.training(split)
     warm = rt.testing(split).join(train.select("user_id").distinct(), "user_id").join(train.select("movie_id").distinct(), "movie_id")
@@ -151,17 +151,12 @@ def test_approx_median_rank_within_one_percent(spark, sf):
         assert below <= 0.51 * n and upto >= 0.49 * n
 
 
-def test_fitted_model_is_reused(spark):
-    from patternlab import workspace
-
+def test_saved_model_predicts_the_same(spark):
     rows = [(u, m, float((u * 3 + m) % 5 + 1)) for u in range(1, 15) for m in range(1, 12)]
     train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
-    unit = workspace.fresh_dir(spark, "test_model_reuse")
-    first = fz.fit_factors(train, "rating", fz.AlsSettings(rank=3, max_iter=2, seed=1), reuse_unit=unit)
-    again = fz.fit_factors(train, "rating", fz.AlsSettings(rank=3, max_iter=2, seed=1), reuse_unit=unit)
-    assert first.path == again.path
-    a = sorted((r.user_id, r.movie_id, round(r.prediction, 5)) for r in fz.predict(first, train).collect())
-    b = sorted((r.user_id, r.movie_id, round(r.prediction, 5)) for r in fz.predict(again, train).collect())
+    fitted = fz.fit_factors(train, "rating", fz.AlsSettings(rank=3, max_iter=2, seed=1))
+    loaded = fz.load_factors(spark, fitted.path)
+    a, b = (sorted((r.user_id, r.movie_id, round(r.prediction, 5)) for r in fz.predict(m, train).collect()) for m in (fitted, loaded))
     assert a == b
 
 
