@@ -34,7 +34,7 @@ from patternlab.llm.arrays import map_texts
 LABELLED = 20_000
 LEXICON = 500
 LEAST_DOCUMENTS = 5
-LEAST_RATIO = 4.0
+LEAST_RATIO = 10.0
 STEMS = (7, 6, 5)
 NEAR = 5
 #: "You" and "your" in English, French, German and Spanish.
