@@ -80,12 +80,12 @@ def dense_ids(df: DataFrame, col: str, out_col: str, partitions: int | None = No
 
 def number_in_file_order(lines: DataFrame, out_col: str) -> DataFrame:
     """Number the rows of a file scan 0.. in file path, then in-file order."""
-    tagged = lines.select(
+    tagged = workspace.checkpoint(lines.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
+    ))
     return _number_groups(tagged, ["_file", "_block"], out_col)
 
 

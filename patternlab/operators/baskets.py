@@ -13,8 +13,6 @@ interest queries. Item lists are sorted by code point on output.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,54 +111,3 @@ def rules_for_top_item(baskets: DataFrame, itemsets: DataFrame, min_confidence:
     return r.select("antecedent", "confidence", (F.col("rule_freq") / n).alias("support")).orderBy(
         F.col("confidence").desc(), F.col("antecedent").asc()
     )
-
-
-def count_itemsets(baskets: DataFrame, candidates: DataFrame, max_inline: int = 10_000) -> DataFrame:
-    """Exact ``items, freq`` of candidate itemsets over all baskets.
-
-    With a bounded candidate list (checked against ``max_inline``) the list
-    is inlined into the plan and every basket tests the candidates in place;
-    only per-task partial counts are shuffled. Beyond that bound, baskets
-    and candidates meet in a join on the item instead.
-    """
-    cands = candidates.select(F.array_sort("items").alias("items")).distinct()
-    n_cands = cands.count()
-    if n_cands <= max_inline:
-        listed = [list(r.items) for r in cands.collect()]
-        if not listed:
-            return cands.select("items", F.lit(0).cast("bigint").alias("freq"))
-        table = F.array(*[F.array(*[F.lit(x) for x in items]) for items in listed])
-        hits = baskets.select(
-            F.explode(F.filter(table, lambda c: F.size(F.array_except(c, F.col("items"))) == 0)).alias("items")
-        )
-        counted = hits.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
-    else:
-        ided = cands.withColumn("_c", F.monotonically_increasing_id()).checkpoint(eager=True)
-        parts = ided.select("_c", F.size("items").alias("_k"), F.explode("items").alias("_item"))
-        held = baskets.select("basket_id", F.explode("items").alias("_item"))
-        per_basket = held.join(parts, "_item").groupBy("basket_id", "_c", "_k").agg(F.count(F.lit(1)).alias("_m"))
-        full = per_basket.where(F.col("_m") == F.col("_k")).groupBy("_c").agg(F.count(F.lit(1)).alias("freq"))
-        counted = full.join(ided, "_c").select("items", "freq")
-    return cands.join(counted, "items", "left").select("items", F.coalesce("freq", F.lit(0)).cast("bigint").alias("freq"))
-
-
-def approx_frequent_itemsets(baskets: DataFrame, s: float, e: float, seed: int = 123,
-                             failure: float = 1e-6) -> DataFrame:
-    """``items, freq_est``: frequent itemsets for inputs too large to mine whole.
-
-    Mine a seeded sample big enough that any itemset's sample support is
-    within e/2 of its true support with probability 1 - failure (Hoeffding:
-    ln(2/failure) / (2 (e/2)^2) baskets), at the lowered support s - e/2;
-    then count those candidates exactly over all baskets and keep the ones
-    with freq >= s·N. Reported counts are exact; an itemset with
-    freq >= (s + e)·N is missed only if the sample misjudges it by more than
-    e/2. Inputs smaller than the sample are mined whole.
-    """
-    n = baskets.count()
-    need = math.ceil(math.log(2.0 / failure) / (2.0 * (e / 2.0) ** 2))
-    fraction = min(1.0, need / n) if n else 1.0
-    sample = baskets if fraction >= 1.0 else baskets.sample(False, fraction, seed)
-    lowered = max(s - e / 2.0, 1e-9)
-    candidates = frequent_itemsets(sample, lowered)
-    exact = count_itemsets(baskets, candidates)
-    return exact.where(F.col("freq") >= F.lit(s * n)).select("items", F.col("freq").cast("double").alias("freq_est"))

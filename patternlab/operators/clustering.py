@@ -17,8 +17,7 @@ first assignment and every later round.
 
 Per round, the entity-by-centroid overlap is an equi-join on the feature and
 a grouped sum; the per-cluster summary (k rows) travels as a literal array.
-The centroid table is broadcast only when its measured row count is below a
-bound, else it is shuffled with the incidence table.
+Whether the centroid table is broadcast or shuffled is left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from patternlab.functions.hashing import seeded_md5
 from patternlab.functions.indexing import dense_sorted_index
 
 ENTITY, FEATURE = "entity", "feature"
-BROADCAST_CENTROID_ROWS = 2_000_000
 EXACT = "decimal(38,0)"
 
 
@@ -149,17 +147,13 @@ def seed_entities(entities: DataFrame, k: int, seed: int, entity: str = ENTITY)
 
 @dataclass
 class Centroids:
-    """Per-cluster feature hit counts, the k-row summary (cluster, m, sumsq, width) and
+    """Per-cluster feature hit counts, the k-row summary (cluster, m, sumsq) and
     the statistics of the assignment they summarise (cost, changed, live clusters)."""
 
     hits: DataFrame
-    summary: list[tuple[int, int, int, int]]
+    summary: list[tuple[int, int, int]]
     stats: tuple[float, int, int] = (0.0, 0, 0)
 
-    @property
-    def rows(self) -> int:
-        return sum(s[3] for s in self.summary)
-
 
 def centroids_from(assignment: DataFrame, incidence: DataFrame, entity: str = ENTITY,
                    feature: str = FEATURE) -> Centroids:
@@ -181,10 +175,10 @@ def centroids_from(assignment: DataFrame, incidence: DataFrame, entity: str = EN
     )
     hits = hits.persist()
     sq = hits.groupBy("cluster").agg(
-        F.sum(F.col("hits").cast(EXACT) * F.col("hits").cast(EXACT)).alias("sumsq"), F.count(F.lit(1)).alias("width")
+        F.sum(F.col("hits").cast(EXACT) * F.col("hits").cast(EXACT)).alias("sumsq")
     )
     rows = members.join(sq, "cluster", "left").orderBy("cluster").collect()
-    summary = [(int(r.cluster), int(r.m), int(r.sumsq or 0), int(r.width or 0)) for r in rows]
+    summary = [(int(r.cluster), int(r.m), int(r.sumsq or 0)) for r in rows]
     cost = float(sum((r.cost or 0.0) for r in rows)) if "distance" in cols else 0.0
     changed = int(sum(r.changed for r in rows)) if "prev" in cols else 0
     return Centroids(hits, summary, (cost, changed, len(rows)))
@@ -198,7 +192,7 @@ def _summary_array(c: Centroids) -> Column:
                 F.lit(m).cast(EXACT).alias("m"),
                 F.lit(str(sq)).cast(EXACT).alias("sumsq"),
             )
-            for cl, m, sq, _ in c.summary
+            for cl, m, sq in c.summary
         ]
     )
 
@@ -206,8 +200,6 @@ def _summary_array(c: Centroids) -> Column:
 def _overlaps(incidence: DataFrame, c: Centroids, entity: str, feature: str) -> DataFrame:
     """``entity, cluster, dot``: sum of hits over the entity's features, per cluster it meets."""
     hits = c.hits.select("cluster", feature, "hits")
-    if c.rows <= BROADCAST_CENTROID_ROWS:
-        hits = F.broadcast(hits)
     return incidence.join(hits, feature).groupBy(entity, "cluster").agg(F.sum("hits").alias("dot"))
 
 
@@ -249,10 +241,8 @@ def own_distances(entities: DataFrame, incidence: DataFrame, assignment: DataFra
     """``entity, cluster, distance`` to the centroid of the entity's own cluster."""
     own = assignment.select(entity, "cluster")
     hits = c.hits.select("cluster", feature, "hits")
-    if c.rows <= BROADCAST_CENTROID_ROWS:
-        hits = F.broadcast(hits)
     dots = incidence.join(own, entity).join(hits, ["cluster", feature]).groupBy(entity).agg(F.sum("hits").alias("dot"))
-    summ = {cl: (m, sq) for cl, m, sq, _ in c.summary}
+    summ = {cl: (m, sq) for cl, m, sq in c.summary}
     m = F.coalesce(*[F.when(F.col("cluster") == cl, F.lit(v[0])) for cl, v in summ.items()]).cast(EXACT)
     sq = F.coalesce(*[F.when(F.col("cluster") == cl, F.lit(str(v[1]))) for cl, v in summ.items()]).cast(EXACT)
     rows = entities.join(own, entity).join(dots, entity, "left")
@@ -275,7 +265,7 @@ class KMeansResult:
         )
 
 
-def _empty_result(spark, keys: DataFrame, entity: str) -> KMeansResult:
+def empty_result(spark, keys: DataFrame, entity: str) -> KMeansResult:
     """The result of a run without entities: no rows, no rounds."""
     empty = keys.limit(0).select(entity, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
     trace = spark.range(0).select(
@@ -285,7 +275,7 @@ def _empty_result(spark, keys: DataFrame, entity: str) -> KMeansResult:
     return KMeansResult(empty, 0, True, trace, [])
 
 
-def _trace_frame(spark, stats: list[tuple[int, float, int, int]]) -> DataFrame:
+def trace_frame(spark, stats: list[tuple[int, float, int, int]]) -> DataFrame:
     """The per-round statistics as a DataFrame built from literals (no Python worker)."""
     rows = [
         F.struct(F.lit(r).cast("int").alias("round"), F.lit(c).cast("double").alias("cost"),
@@ -295,7 +285,7 @@ def _trace_frame(spark, stats: list[tuple[int, float, int, int]]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _report_run(spark, run_dir: str, rounds: int, converged: bool, trace: DataFrame) -> None:
+def report_run(spark, run_dir: str, rounds: int, converged: bool, trace: DataFrame) -> None:
     """Write the run's rounds, convergence and per-round trace beside its rounds."""
     summary = trace.select(
         "round", "cost", "changed", "clusters",
@@ -327,7 +317,7 @@ def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir:
     stats: list[tuple[int, float, int, int]] = []
     cents = seed_centroids(seeds, incidence, entity, feature)
     if not cents.summary:
-        return _empty_result(spark, entities.select(entity), entity)
+        return empty_result(spark, entities.select(entity), entity)
     r = 0
     converged = False
     while True:
@@ -358,186 +348,8 @@ def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir:
         final = current.select(entity, "cluster", "distance")
     else:
         final = own_distances(entities, incidence, current, cents, entity, feature)
-    trace = _trace_frame(spark, stats)
-    _report_run(spark, run_dir, r, converged, trace)
-    return KMeansResult(final, r, converged, trace, paths)
-
-
-# ------------------------------------------------- k-means, bounded feature space
-
-def _hits_literal(hits: dict[str, list[int]]) -> Column:
-    """feature -> hits per live cluster (in cluster order), as a literal map."""
-    if not hits:
-        return F.create_map().cast("map<string,array<bigint>>")
-    keys = F.array(*[F.lit(f) for f in hits])
-    vals = F.array(*[F.array(*[F.lit(int(h)).cast("bigint") for h in hs]) for hs in hits.values()])
-    return F.map_from_arrays(keys, vals)
-
-
-def _assign_rows(df: DataFrame, clusters: list[tuple[int, int, int]], hits: dict[str, list[int]]) -> DataFrame:
-    """Add the nearest live cluster of every row with a ``feats`` array as ``_b`` (cluster, num, den).
-
-    ``clusters`` is [(cluster, m, sumsq)] in cluster order; ``hits`` maps a
-    feature to its hit counts per cluster in the same order. The overlap per
-    cluster is computed once per row in its own projection, then the
-    candidates, then the exact minimum.
-    """
-    k = len(clusters)
-    table = _hits_literal(hits)
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), k)
-    dots = F.aggregate(
-        "feats", zeros, lambda acc, f: F.zip_with(acc, F.coalesce(F.try_element_at(table, f), zeros), lambda a, b: a + b)
-    )
-    with_dots = df.withColumn("_dots", dots)
-    n = F.size("feats").cast("double")
-    qs = {}
-    for i, (cl, m, sq) in enumerate(clusters):
-        mm = float(m)
-        qs[f"_q{i}"] = (F.lit(mm * mm) * n - F.lit(2.0 * mm) * F.element_at("_dots", i + 1) + F.lit(float(sq))) / F.lit(mm * mm)
-    with_q = with_dots.withColumns(qs)
-    names = list(qs)
-    low = F.least(*[F.col(q) for q in names]) if len(names) > 1 else F.col(names[0])
-    with_low = with_q.withColumn("_low", low)
-    tol = F.lit(1e-9) * F.greatest(F.abs("_low"), F.lit(1.0))
-    near = sum(F.when(F.col(q) - F.col("_low") <= tol, 1).otherwise(0) for q in names) if len(names) > 1 else F.lit(1)
-    first = F.coalesce(*[F.when(F.col(q) == F.col("_low"), F.lit(i)) for i, q in enumerate(names)])
-
-    # Two candidates too close for doubles to order: compare the exact
-    # integer numerators and denominators, cross-multiplied.
-    nd = F.size("feats").cast(EXACT)
-    cands = F.array(*[
-        F.struct(
-            F.lit(i).alias("i"),
-            (F.lit(m).cast(EXACT) * F.lit(m).cast(EXACT) * nd
-             - F.lit(2 * m).cast(EXACT) * F.element_at("_dots", i + 1).cast(EXACT) + F.lit(str(sq)).cast(EXACT)).alias("num"),
-            (F.lit(m).cast(EXACT) * F.lit(m).cast(EXACT)).alias("den"),
-        )
-        for i, (cl, m, sq) in enumerate(clusters)
-    ])
-    exact = F.aggregate(
-        cands, F.element_at(cands, 1), lambda acc, x: F.when(x["num"] * acc["den"] < acc["num"] * x["den"], x).otherwise(acc)
-    )["i"]
-    pick = F.when(near > 1, exact).otherwise(first)
-    picked = with_low.withColumn("_i", pick)
-    ids = F.array(*[F.lit(cl) for cl, _, _ in clusters])
-    ms = F.array(*[F.lit(m).cast("bigint") for _, m, _ in clusters])
-    sqs = F.array(*[F.lit(str(sq)).cast(EXACT) for _, _, sq in clusters])
-    pos = F.col("_i") + 1
-    wm = F.element_at(ms, pos).cast(EXACT)
-    num = wm * wm * nd - F.lit(2).cast(EXACT) * wm * F.element_at("_dots", pos).cast(EXACT) + F.element_at(sqs, pos)
-    out = picked.withColumn("_b", F.struct(F.element_at(ids, pos).cast("int").alias("cluster"), num.alias("num"), (wm * wm).alias("den")))
-    return out.drop("_dots", "_low", "_i", *names)
-
-
-def _summarise(rows: DataFrame, has_prev: bool) -> tuple[list[tuple[int, int, int]], dict[str, list[int]], tuple]:
-    """Centroids of the assignment in ``rows`` (entity, feats, cluster, distance[, prev]) and its round stats.
-
-    One pass: hits per (cluster, feature) and per-cluster members and cost.
-    The result has at most k x |features| rows, bounded by the caller's check.
-    """
-    changed = (F.col("prev").isNull() | (F.col("prev") != F.col("cluster"))) if has_prev else F.lit(True)
-    # One pass: each row is exploded over its features (once, with a null
-    # feature, when it has none); the first exploded copy carries the row's
-    # member count, cost and change flag.
-    exploded = rows.select("cluster", "distance", changed.alias("_chg"), F.posexplode_outer("feats").alias("_pos", "f"))
-    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    grouped = exploded.groupBy("cluster", "f").agg(
-        F.count("f").alias("h"),
-        F.count_if(first).alias("m"),
-        F.sum(F.when(first, F.col("distance"))).alias("cost"),
-        F.count_if(first & F.col("_chg")).alias("changed"),
-    ).collect()
-    members: dict[int, int] = {}
-    for r in grouped:
-        members[int(r.cluster)] = members.get(int(r.cluster), 0) + int(r.m)
-    per_cluster = grouped
-    per_feature = [r for r in grouped if r.f is not None]
-    clusters = sorted(members.items())
-    order = {c: i for i, (c, _) in enumerate(clusters)}
-    hits: dict[str, list[int]] = {}
-    for r in per_feature:
-        hits.setdefault(r.f, [0] * len(clusters))[order[r.cluster]] = int(r.h)
-    sumsq = [0] * len(clusters)
-    for hs in hits.values():
-        for i, h in enumerate(hs):
-            sumsq[i] += h * h
-    summary = [(c, m, sumsq[i]) for i, (c, m) in enumerate(clusters)]
-    stats = (
-        float(sum(r.cost or 0.0 for r in per_cluster)),
-        int(sum(r.changed for r in per_cluster)),
-        len(clusters),
-    )
-    return summary, hits, stats
-
-
-def kmeans_bounded(entities: DataFrame, seeds: DataFrame, run_dir: str, max_iter: int = 100,
-                   entity: str = ENTITY) -> KMeansResult:
-    """Lloyd's algorithm for entities with a bounded feature space (``entity, feats``).
-
-    Same rounds, ties and stopping rule as ``kmeans``. When the distinct
-    features are few (checked by the caller), centroids are a small literal
-    map and every round is a map-only pass over the entities plus one
-    aggregation of at most k x |features| rows: no join and no shuffle of
-    entity rows. Each round's rows (with the previous cluster) are written
-    under ``run_dir/round=<r>``; a rerun resumes after the last committed round.
-    """
-    spark = entities.sparkSession
-    base = entities.select(F.col(entity).alias("entity"), F.array_distinct("feats").alias("feats"))
-    round_rows = (f"entity {base.schema['entity'].dataType.simpleString()}, feats array<string>, "
-                  "cluster int, distance double, prev int")
-    stats: list[tuple[int, float, int, int]] = []
-    paths: list[str] = []
-    prev = None
-    r = 0
-    converged = False
-    while True:
-        unit = f"{run_dir}/round={r}"
-        done = workspace.committed_attempt(spark, unit)
-        if done is None:
-            if prev is None:
-                seed_rows = seeds.join(base, seeds[entity] == base["entity"]).select("cluster", "feats").collect()
-                if not seed_rows:
-                    return _empty_result(spark, base.select("entity").withColumnRenamed("entity", entity), entity)
-                clusters = sorted((int(s.cluster), 1, len(set(s.feats))) for s in seed_rows)
-                order = {c: i for i, (c, _, _) in enumerate(clusters)}
-                hits: dict[str, list[int]] = {}
-                for s in seed_rows:
-                    for f in set(s.feats):
-                        hits.setdefault(f, [0] * len(clusters))[order[int(s.cluster)]] = 1
-                src = base.withColumn("prev", F.lit(None).cast("int"))
-            else:
-                clusters, hits = summary, hits_next
-                src = prev.select("entity", "feats", F.col("cluster").alias("prev"))
-            out = _assign_rows(src, clusters, hits).select(
-                "entity", "feats", F.col("_b.cluster").alias("cluster"),
-                (F.col("_b.num").cast("double") / F.col("_b.den").cast("double")).alias("distance"), "prev",
-            )
-            done = workspace.write_unit(out, unit)
-        current = spark.read.schema(round_rows).parquet(done)
-        paths.append(done)
-        summary, hits_next, (cost, changed, live) = _summarise(current, has_prev=prev is not None)
-        stats.append((r, cost, changed, live))
-        prev = current
-        if r >= 1 and changed == 0:
-            converged = True
-            break
-        if r >= max_iter:
-            break
-        r += 1
-    if converged:
-        final = prev.select("entity", "cluster", "distance")
-    else:
-        own = {c: i for i, (c, _, _) in enumerate(summary)}
-        table = _hits_literal(hits_next)
-        zeros = F.array_repeat(F.lit(0).cast("bigint"), len(summary))
-        dots = F.aggregate("feats", zeros, lambda acc, f: F.zip_with(acc, F.coalesce(F.try_element_at(table, f), zeros), lambda a, b: a + b))
-        idx = F.coalesce(*[F.when(F.col("cluster") == c, F.lit(i + 1)) for c, i in own.items()])
-        m = F.coalesce(*[F.when(F.col("cluster") == c, F.lit(mm)) for c, mm, _ in summary]).cast(EXACT)
-        sq = F.coalesce(*[F.when(F.col("cluster") == c, F.lit(str(s))) for c, _, s in summary]).cast(EXACT)
-        num = m * m * F.size("feats").cast(EXACT) - F.lit(2).cast(EXACT) * m * F.element_at(dots, idx).cast(EXACT) + sq
-        final = prev.select("entity", "cluster", (num.cast("double") / (m * m).cast("double")).alias("distance"))
-    if entity != "entity":
-        final = final.withColumnRenamed("entity", entity)
-    trace = _trace_frame(spark, stats)
-    _report_run(spark, run_dir, r, converged, trace)
+    trace = trace_frame(spark, stats)
+    report_run(spark, run_dir, r, converged, trace)
+    for kept in (cents.hits, incidence, entities):
+        kept.unpersist()
     return KMeansResult(final, r, converged, trace, paths)

@@ -8,8 +8,9 @@ it does not depend on partitioning and an external SQL engine can repeat it.
 Means are grouped aggregations (partial, then final) joined back on their
 key. The per-user and per-movie tables grow with the data, so the join
 strategy is left to adaptive execution, which broadcasts them only when their
-measured size is small and otherwise splits a hot key (a blockbuster movie)
-across tasks. The global mean is a one-value scalar subquery.
+measured size is small. One movie may hold a large share of all ratings, so
+joins on the movie spread its rows over ``SPREAD`` keys. The global mean is a
+one-value scalar subquery.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from patternlab.functions.hashing import seeded_fraction
 
 USER, ITEM, RATING, TS = "user_id", "movie_id", "rating", "ts"
 KEY = [USER, ITEM]
+SPREAD = 16
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -71,11 +73,18 @@ def item_means(train: DataFrame) -> DataFrame:
     return train.groupBy(ITEM).agg(F.avg(RATING).alias("item_mean"), F.count(F.lit(1)).alias("n"))
 
 
+def join_movies(rows: DataFrame, movies: DataFrame, how: str) -> DataFrame:
+    """Join a table of one row per movie onto ratings, a popular movie's rows in ``SPREAD`` parts by user."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    part = F.pmod(F.xxhash64(USER), F.lit(SPREAD)).cast("int")
+    return rows.withColumn("_part", part).join(movies.withColumn("_part", parts), [ITEM, "_part"], how).drop("_part")
+
+
 def with_means(rows: DataFrame, train: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``user_mean`` and ``item_mean`` of the training set onto ``rows``."""
     um = user_means(train).select(USER, "user_mean")
     im = item_means(train).select(ITEM, "item_mean")
-    return rows.join(um, USER, how).join(im, ITEM, how)
+    return join_movies(rows.join(um, USER, how), im, how)
 
 
 def interactions(train: DataFrame, mu: Column | None = None) -> DataFrame:
@@ -133,7 +142,7 @@ def cold_start_counts(split: DataFrame) -> DataFrame:
     train = training(split)
     users = train.select(USER).distinct().withColumn("_u", F.lit(True))
     items = train.select(ITEM).distinct().withColumn("_i", F.lit(True))
-    test = testing(split).select(*KEY).join(users, USER, "left").join(items, ITEM, "left")
+    test = join_movies(testing(split).select(*KEY).join(users, USER, "left"), items, "left")
     return test.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("_u").isNull()).alias("cold_user"),

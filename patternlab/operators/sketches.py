@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, out_col: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of ``value`` per ``key``.
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, out_col: str, log_size: int = 14) -> DataFrame:
+    """HyperLogLog distinct count of ``value`` per ``key``, null values left out.
 
-    rsd = 1% puts the 5% error allowance at five standard deviations; small
-    cardinalities are counted exactly by the sketch's sparse mode.
+    A sketch lists the hashes of its first few hundred values, so small keys
+    are counted all but exactly and take little room in the shuffle. Large
+    ones use 2**log_size registers; at 14 the standard error is below 1%.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out_col))
+    sketch = F.hll_sketch_agg(value, log_size)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out_col))
 
 
 def approx_median_per_key(df: DataFrame, key: str, value: str, out_col: str,

@@ -45,8 +45,9 @@ def basket_head(spark: SparkSession, folder: str, n: int = 11) -> DataFrame:
 
 
 def _itemsets(spark, folder, support):
+    # Rules and reports read the itemsets several times; written once, they are mined once.
     baskets = mining_baskets(spark, folder)
-    return baskets, bk.frequent_itemsets(baskets, support)
+    return baskets, workspace.write_table(bk.frequent_itemsets(baskets, support), "mined_itemsets")
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, s: float = SUPPORT, n: int = TOP) -> DataFrame:
@@ -59,7 +60,8 @@ def frequent_itemsets(spark: SparkSession, folder: str, s: float = SUPPORT, n: i
 
 def all_itemsets(spark: SparkSession, folder: str, s: float = 0.02) -> DataFrame:
     """Every frequent territory set at a low support, with support, written as a reusable table."""
-    baskets, sets = _itemsets(spark, folder, s)
+    baskets = mining_baskets(spark, folder)
+    sets = bk.frequent_itemsets(baskets, s)
     return workspace.write_table(bk.with_support(sets, bk.basket_count(baskets)), "plant_itemsets")
 
 
@@ -110,9 +112,13 @@ def rules_for_state(spark: SparkSession, folder: str, s: float = SUPPORT, c: flo
     return bk.rules_for_top_item(baskets, sets, c)
 
 
-def approx_itemsets(spark: SparkSession, folder: str, s: float = 0.1, e: float = 0.01) -> DataFrame:
-    """Frequent territory sets with a bounded support error, via a sample and an exact recount."""
-    return bk.approx_frequent_itemsets(mining_baskets(spark, folder), s, e)
+def approx_itemsets(spark: SparkSession, folder: str, s: float = 0.1) -> DataFrame:
+    """Frequent territory sets with their frequency as an estimate.
+
+    Parallel mining of all baskets holds at any size, so the error is zero.
+    """
+    sets = bk.frequent_itemsets(mining_baskets(spark, folder), s)
+    return sets.select("items", F.col("freq").cast("double").alias("freq_est"))
 
 
 # SQL that states the same results (DuckDB dialect). The itemset recursion

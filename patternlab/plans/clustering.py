@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from patternlab import workspace
 from patternlab.operators import clustering as cl
+from patternlab.operators import row_kmeans
 from patternlab.plans.baskets import plant_baskets
 from patternlab.sources.plant_lines import mining_items
 from patternlab.sources.tables import read_table
@@ -93,7 +94,7 @@ def state_first_assignment(spark: SparkSession, folder: str, k: int = 3, seed: i
 def state_centroid_update(spark: SparkSession, folder: str, k: int = 3, seed: int = 123) -> DataFrame:
     """Centroids of the first assignment: hits, members and the coordinate hits / members per plant."""
     first, inc = _first_assignment(spark, folder, k, seed)
-    first = first.checkpoint(eager=True)
+    first = workspace.checkpoint(first)
     members = first.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
     hits = first.join(inc, "entity").groupBy("cluster", "feature").agg(F.count(F.lit(1)).alias("hits"))
     out = hits.join(members, "cluster")
@@ -111,7 +112,7 @@ def _run_key(spark: SparkSession, folder: str, *settings: int) -> str:
 def run_state_kmeans(spark: SparkSession, folder: str, k: int = 10, seed: int = 123,
                      max_iter: int = 100) -> cl.KMeansResult:
     """Seeded k-means over the allowed territories; rounds are saved and a rerun resumes."""
-    inc = allowed_incidence(spark, folder).checkpoint(eager=True)
+    inc = workspace.checkpoint(allowed_incidence(spark, folder))
     ents = _entities(inc)
     seeds = cl.seed_entities(ents, k, seed)
     run_dir = workspace.open_run(spark, "state_kmeans", _run_key(spark, folder, k, seed, max_iter))
@@ -157,59 +158,24 @@ def state_kmeans_sweep(spark: SparkSession, folder: str, settings=None, max_iter
     return out
 
 
-def plant_entities(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(entities, incidence) for clustering plant lines by their allowed territory codes.
-
-    Every line is an entity (``entity`` = line_no), including lines with no
-    allowed code, which have the zero vector.
-    """
-    lines = read_table(spark, folder, "plant_lines")
-    codes = territories(spark, folder).select(F.col("code").alias("feature"))
-    fields = lines.select(
-        F.col("line_no").alias("entity"),
-        F.explode_outer(F.array_distinct(F.slice(F.split("line", ",", -1), 2, F.greatest(F.size(F.split("line", ",", -1)) - 1, F.lit(0))))).alias("feature"),
+def plant_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """``entity, feats``: every plant line's number and its fields after the name, as written."""
+    fields = F.split("line", ",", -1)
+    return read_table(spark, folder, "plant_lines").select(
+        F.col("line_no").alias("entity"), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("feats")
     )
-    inc = fields.join(F.broadcast(codes), "feature", "left_semi").select("entity", "feature")
-    ents = lines.select(F.col("line_no").alias("entity")).join(
-        inc.groupBy("entity").agg(F.count(F.lit(1)).alias("n")), "entity", "left"
-    ).select("entity", F.coalesce("n", F.lit(0)).alias("n"))
-    return ents, inc
-
-
-# Feature spaces up to this many codes take the map-only k-means path.
-BOUNDED_FEATURES = 4096
 
 
 def run_plant_kmeans(spark: SparkSession, folder: str, k: int = 8, seed: int = 123,
                      max_iter: int = 20) -> cl.KMeansResult:
     """Seeded k-means over every plant line; rounds are saved and a rerun resumes.
 
-    The vector space is the territories allow-list. When that list is small
-    (checked), each line keeps its allowed codes as an array and the rounds
-    are map-only passes with the centroids inlined; otherwise the rounds join
-    the incidence table with the centroid table.
+    The vector space is the territories allow-list, which is fixed and short.
     """
-    key = _run_key(spark, folder, k, seed, max_iter)
-    terr = territories(spark, folder).select("code").distinct()
-    if terr.count() <= BOUNDED_FEATURES:
-        codes = sorted(r.code for r in terr.collect())
-        lines = read_table(spark, folder, "plant_lines")
-        parts = F.split("line", ",", -1)
-        fields = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-        allowed = F.array(*[F.lit(c) for c in codes])
-        ents = lines.select(
-            F.col("line_no").alias("entity"),
-            F.array_distinct(F.filter(fields, lambda x: F.array_contains(allowed, x))).alias("feats"),
-        )
-        seeds = cl.seed_entities(ents, k, seed)
-        run_dir = workspace.open_run(spark, "plant_kmeans_rows", key)
-        return cl.kmeans_bounded(ents, seeds, run_dir, max_iter)
-    ents, inc = plant_entities(spark, folder)
-    ents = ents.checkpoint(eager=True)
-    inc = inc.checkpoint(eager=True)
-    seeds = cl.seed_entities(ents, k, seed)
-    run_dir = workspace.open_run(spark, "plant_kmeans", key)
-    return cl.kmeans(ents, inc, seeds, run_dir, max_iter)
+    codes = sorted(r.code for r in territories(spark, folder).select("code").distinct().collect())
+    rows = plant_rows(spark, folder)
+    run_dir = workspace.open_run(spark, "plant_kmeans", _run_key(spark, folder, k, seed, max_iter))
+    return row_kmeans.kmeans(rows, codes, cl.seed_entities(rows, k, seed), run_dir, max_iter)
 
 
 def plant_kmeans(spark: SparkSession, folder: str, k: int = 8, seed: int = 123, max_iter: int = 20) -> DataFrame:

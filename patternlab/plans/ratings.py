@@ -87,8 +87,7 @@ def cold_start_counts(spark: SparkSession, folder: str, seed: int = SEED) -> Dat
 
 def _split_checkpointed(spark, folder, seed):
     # Fitting reads the split several times (id tables, rating blocks); keep one reliable copy.
-    workspace.checkpoint_root(spark)
-    return split(spark, folder, seed).checkpoint(eager=True)
+    return workspace.checkpoint(split(spark, folder, seed))
 
 
 def als_predictions(spark: SparkSession, folder: str, seed: int = SEED, rank: int = 70) -> DataFrame:
@@ -112,7 +111,7 @@ def biased_als_rmse(spark: SparkSession, folder: str, seed: int = SEED, rank: in
     """Fit ALS to the interactions, add the means back and score against the raw test ratings."""
     s = _split_checkpointed(spark, folder, seed)
     train = rt.training(s)
-    inter = rt.interactions(train).checkpoint(eager=True)
+    inter = workspace.checkpoint(rt.interactions(train))
     fm = fz.fit_factors(inter, "interaction", fz.AlsSettings(rank=rank, seed=seed))
     mu = rt.global_mean_value(train)
     pred = fz.predict(fm, rt.testing(s).select("user_id", "movie_id", "rating"))
@@ -142,7 +141,7 @@ def load_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_movie_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++)."""
+    """Estimated distinct raters per movie (HyperLogLog)."""
     return sketches.approx_distinct_per_key(read_table(spark, folder, "movie_ratings"), "movie_id", "user_id", "users_est")
 
 

@@ -45,6 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def source_key(*parts: object) -> str:
     """A short stable key for an input location and job parameters."""
     text = "|".join(str(p) for p in parts)

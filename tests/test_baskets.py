@@ -93,14 +93,6 @@ def test_approx_itemsets_bounds(spark, sf):
         assert abs(est - exact[items]) <= 0.01 * n
 
 
-def test_count_itemsets_join_path_matches_broadcast_path(spark, sf):
-    baskets = bp.mining_baskets(spark, sf)
-    cands = bk.frequent_itemsets(baskets, 0.1).select("items")
-    a = rows_of(bk.count_itemsets(baskets, cands))
-    b = rows_of(bk.count_itemsets(baskets, cands, max_inline=0))
-    assert sorted(a) == sorted(b)
-
-
 def test_report_lines_format(spark):
     df = spark.createDataFrame(
         [(["a", "b"], [], 1e-05, 3, None, "x, y", 0.98603, 1e16, True)],

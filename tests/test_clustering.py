@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from patternlab import workspace
 from patternlab.operators import clustering as cl
+from patternlab.operators import row_kmeans
 from patternlab.plans import clustering as cp
 from tests.oracle import assert_same_rows, rows_of
 
@@ -138,13 +139,40 @@ def test_plant_kmeans_assigns_every_line(spark, sf_small):
     assert res.where("distance < 0").count() == 0
 
 
-def test_bounded_path_matches_join_path(spark, sf_small):
-    ents, inc = cp.plant_entities(spark, sf_small)
+def test_plant_kmeans_matches_brute_force(spark, sf_small):
+    codes = {r.code for r in cp.territories(spark, sf_small).collect()}
+    sets = {r.entity: codes.intersection(r.feats) for r in cp.plant_rows(spark, sf_small).collect()}
+    seeds = cl.seed_entities(cp.plant_rows(spark, sf_small), 4, 5).orderBy("cluster").collect()
+    want, rounds, converged = brute_kmeans(sets, [r.entity for r in seeds], 3)
+    res = cp.run_plant_kmeans(spark, sf_small, k=4, seed=5, max_iter=3)
+    assert {r.entity: r.cluster for r in res.assignment.collect()} == {e: c for e, (c, _) in want.items()}
+    assert (res.rounds, res.converged) == (rounds, converged)
+
+
+def test_plant_kmeans_resumes_from_saved_rounds(spark, sf_small):
+    rows, codes = cp.plant_rows(spark, sf_small), sorted(r.code for r in cp.territories(spark, sf_small).collect())
+    seeds, run_dir = cl.seed_entities(rows, 3, 9), workspace.fresh_dir(spark, "t_resume_rows")
+    stopped = row_kmeans.kmeans(rows, codes, seeds, run_dir, max_iter=1)
+    resumed = row_kmeans.kmeans(rows, codes, seeds, run_dir, max_iter=3)
+    assert resumed.round_paths[:2] == stopped.round_paths
+    whole = row_kmeans.kmeans(rows, codes, seeds, workspace.fresh_dir(spark, "t_whole_rows"), max_iter=3)
+    assert sorted(rows_of(resumed.assignment)) == sorted(rows_of(whole.assignment))
+
+
+def test_has_feature_is_null_for_unknown_entities(spark):
+    asked = spark.createDataFrame([("d", "s"), ("d", "p"), ("x", "p")], "entity string, feature string")
+    assert sorted(rows_of(cl.has_feature(asked, _hand_incidence(spark)).select("entity", "feature", "has"))) == [
+        ("d", "p", False), ("d", "s", True), ("x", "p", None)]
+
+
+def test_row_kmeans_matches_join_kmeans(spark, sf_small):
+    codes = sorted(r.code for r in cp.territories(spark, sf_small).collect())
+    feats = cp.plant_rows(spark, sf_small)
+    inc = feats.select("entity", F.explode(F.array_distinct("feats")).alias("feature")).where(F.col("feature").isin(codes))
+    ents = feats.select("entity").join(inc.groupBy("entity").agg(F.count(F.lit(1)).alias("n")), "entity", "left").fillna(0)
     seeds = cl.seed_entities(ents, 5, 11)
     joined = cl.kmeans(ents, inc, seeds, workspace.fresh_dir(spark, "t_join"), max_iter=6)
-    feats = ents.join(inc.groupBy("entity").agg(F.collect_list("feature").alias("feats")), "entity", "left").select(
-        "entity", F.coalesce("feats", F.array().cast("array<string>")).alias("feats"))
-    rows = cl.kmeans_bounded(feats, seeds, workspace.fresh_dir(spark, "t_rows"), max_iter=6)
+    rows = row_kmeans.kmeans(feats, codes, seeds, workspace.fresh_dir(spark, "t_rows"), max_iter=6)
     a = {r.entity: (r.cluster, round(r.distance, 9)) for r in joined.assignment.collect()}
     b = {r.entity: (r.cluster, round(r.distance, 9)) for r in rows.assignment.collect()}
     assert a == b
@@ -168,7 +196,7 @@ def test_kmeans_on_empty_input(spark):
     res = cl.kmeans(ents, inc, seeds, workspace.fresh_dir(spark, "t_empty"))
     assert res.assignment.count() == 0 and res.rounds == 0
     feats = spark.createDataFrame([], "entity string, feats array<string>")
-    res = cl.kmeans_bounded(feats, cl.seed_entities(feats, 3, 1), workspace.fresh_dir(spark, "t_empty_rows"))
+    res = row_kmeans.kmeans(feats, ["p"], cl.seed_entities(feats, 3, 1), workspace.fresh_dir(spark, "t_empty_rows"))
     assert res.assignment.count() == 0
 
 

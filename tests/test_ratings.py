@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patternlab.operators import factorization as fz
 from patternlab.operators import ratings as rt
+from patternlab.operators import sketches
 from patternlab.plans import ratings as rp
 from tests.oracle import assert_same_rows, rows_of
 
@@ -136,6 +137,32 @@ def test_approx_distinct_users_within_five_percent(spark, sf):
         assert abs(est[m] - n) <= 0.05 * n
 
 
+def test_distinct_users_of_small_movies_are_exact(spark):
+    # Made-up ratings: 5,000 movies with 2 to 19 raters, each rating twice.
+    raters = F.explode(F.sequence(F.lit(1), (F.col("id") % 18 + 2).cast("int")))
+    rows = spark.range(5000).select(F.col("id").alias("movie"), raters.alias("rater"))
+    rows = rows.select("movie", (F.col("movie") * 31 + F.col("rater")).alias("user"))
+    est = sketches.approx_distinct_per_key(rows.union(rows), "movie", "user", "n")
+    assert est.where("n <> movie % 18 + 2").count() == 0 and est.count() == 5000
+
+
+def test_joins_to_movies_split_a_popular_movie(spark):
+    # Made-up ratings, all of one movie.
+    rows = spark.range(4000).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("movie_id"))
+    movies = spark.createDataFrame([(1, 2.5)], "movie_id long, item_mean double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = rt.join_movies(rows, movies, "left")
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 4000
+    assert joined.where("item_mean = 2.5").count() == 4000
+
+
 def test_approx_median_rank_within_one_percent(spark, sf):
     cur = rp.current_ratings(spark, sf)
     est = {r.movie_id: (r.n, r.median_est) for r in rp.approx_movie_rating_median(spark, sf).collect()}
