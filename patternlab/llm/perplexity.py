@@ -1,11 +1,15 @@
 """Text quality by a character language model of trusted text.
 
 An interpolated modified Kneser-Ney model of order 4 is counted over all
-trusted documents. Its signs are the ``SIGNS - 1`` most frequent characters of
-all documents and one for all others. Counts are summed by n-gram, joined with the
-sums of their contexts and with the shorter n-grams, one order after another;
-the finished table holds at most ``SIGNS ** 4`` probabilities, whatever the
-size of the text, and goes to every task.
+trusted documents and all their characters. Texts are dealt into blocks of
+about ``BLOCK`` characters. Each block gives its distinct n-grams, with their
+counts in trusted texts. The counts are summed by n-gram and joined with the
+sums of their contexts and with the shorter n-grams, one order after another.
+Each block's n-grams are then joined with the probabilities, which go back to
+the block and are summed there over each text.
+
+No task holds more than a block and its own n-grams, and an n-gram that every
+text has is moved once for each block, not for each text.
 
 A document is kept if its perplexity lies between a low and a high quantile of
 the trusted documents of its language: junk is hard to predict, endless
@@ -18,59 +22,72 @@ any trusted text, every document that has text is kept.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patternlab import workspace
-from patternlab.llm.arrays import map_texts, text_slices
+from patternlab.llm.arrays import text_slices
 
-SIGNS = 64
-BITS = 6
+BITS = 21  # of a code point
 ORDER = 4
+BLOCK = 8_000_000
 PRIOR = 60
 QUANTILES = (0.002, 0.998)
-_FLUSH = 2_000_000
-
-
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-
-
-def _coder(alphabet: str) -> np.ndarray:
-    """The number of each character's sign; 0 for those outside the alphabet."""
-    table = np.zeros(0x110000, np.uint8)
-    table[_points(alphabet)] = np.arange(1, len(alphabet) + 1)
-    return table
-
-
-def _codes(text: str, coder: np.ndarray) -> np.ndarray:
-    """All n-grams of the text, the first ones after line breaks."""
-    signs = coder[_points("\n" * (ORDER - 1) + text)].astype(np.int32)
-    code = signs[: len(text)]
-    for k in range(1, ORDER):
-        code = (code << BITS) | signs[k : k + len(text)]
-    return code
-
-
-def _sums(values_of: Callable[[str], np.ndarray]) -> Callable:
-    """A task that counts the values of each text and gives back their sums."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, n = np.zeros(0, np.int32), np.zeros(0, np.int64)
-        for batch in batches:
-            for a, b in text_slices(batch.column(0)):
-                own, times = np.unique(np.concatenate([values_of(t) for t in batch.column(0)[a:b].to_pylist()]), return_counts=True)
-                values, place = np.unique(np.concatenate((values, own)), return_inverse=True)
-                n = np.bincount(place, np.concatenate((n, times))).astype(np.int64)
-            if len(values) > _FLUSH:
-                yield pa.record_batch({"code": values.astype(np.int32), "n": n})
-                values, n = np.zeros(0, np.int32), np.zeros(0, np.int64)
-        yield pa.record_batch({"code": values.astype(np.int32), "n": n})
-
-    return run
+_SIGN = (1 << BITS) - 1
+
+
+def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The context and the sign of every n-gram, the first ones after line breaks."""
+    signs = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    context = signs[: len(text)]
+    for k in range(1, ORDER - 1):
+        context = (context << BITS) | signs[k : k + len(text)]
+    return context, signs[ORDER - 1 :]
+
+
+def _summed(context: np.ndarray, sign: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each n-gram once, with the sum of its ``n``."""
+    known = np.unique(context)
+    codes, place = np.unique((np.searchsorted(known, context) << BITS) | sign, return_inverse=True)
+    return known[codes >> BITS], codes & _SIGN, np.bincount(place, n, len(codes)).astype(np.int64)
+
+
+def _counted(docs: pa.Table, trusted: pa.Table) -> pa.Table:
+    """The n-grams of a block's texts, and how often its trusted texts have them."""
+    found = (np.zeros(0, np.int64),) * 3
+    good = pc.is_in(docs["id"], trusted["id"]).to_numpy().astype(np.int64)
+    texts = docs["text"].combine_chunks()
+    for a, b in text_slices(texts):
+        own = [_ngrams(t) for t in texts[a:b].to_pylist()]
+        context, sign = map(np.concatenate, zip(*own))
+        known = np.unique(context)
+        codes = (np.searchsorted(known, context) << BITS | sign) << 1 | np.repeat(good[a:b], [len(c) for c, _ in own])
+        codes, times = np.unique(codes, return_counts=True)
+        new = known[codes >> (BITS + 1)], (codes >> 1) & _SIGN, times * (codes & 1)
+        found = _summed(*map(np.concatenate, zip(found, new)))
+    block = np.full(len(found[0]), docs["block"][0].as_py() if len(docs) else 0, np.int64)
+    return pa.table({"block": block, "context": found[0], "sign": found[1].astype(np.int32), "n": found[2]})
+
+
+def _scored(docs: pa.Table, costs: pa.Table) -> pa.Table:
+    """The cost of each text of a block, from the costs of the block's n-grams."""
+    context, sign, cost = (costs[c].to_numpy() for c in ("context", "sign", "cost"))
+    known = np.unique(context)
+    codes = (np.searchsorted(known, context) << BITS) | sign
+    order = np.argsort(codes)
+    codes, cost = codes[order], cost[order]
+
+    def total(text: str) -> float:
+        context, sign = _ngrams(text)
+        return float(cost[np.searchsorted(codes, (np.searchsorted(known, context) << BITS) | sign)].sum())
+
+    texts = docs["text"].combine_chunks()
+    totals = [total(t) if t else 0.0 for a, b in text_slices(texts) for t in texts[a:b].to_pylist()]
+    return docs.select(["id", "lang", "length"]).append_column("cost", pa.array(totals, pa.float64()))
 
 
 def _discounts(counts: DataFrame) -> tuple[float, float, float]:
@@ -82,83 +99,58 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
     return tuple(float(np.clip(k - (k + 1) * y * b / a, 0.05, k - 0.05)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
-def learn(trusted: DataFrame, docs: DataFrame, text: str = "text") -> tuple[str, list[tuple[np.ndarray, ...]]]:
-    """The alphabet, and by order the n-grams with their probabilities and the contexts with their weights of the rest."""
-    texts = workspace.write_table(docs.select(F.col(text).alias("text")).dropna().mapInArrow(_sums(lambda t: _points(t).astype(np.int32)), "code int, n long"), "characters")
-    common = texts.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(SIGNS - 1).collect()
-    alphabet = "".join(chr(r["code"]) for r in common)
+def _last(signs: int) -> Column:
+    """The last ``signs`` signs of the context."""
+    return F.col("context").bitwiseAND((1 << (BITS * signs)) - 1)
 
-    def counted(batches):
-        coder = _coder(alphabet)
-        return _sums(lambda t: _codes(t, coder))(batches)
 
-    grams = trusted.select(F.col(text).alias("text")).dropna().mapInArrow(counted, "code int, n long")
-    counts = [workspace.write_table(grams.groupBy("code").agg(F.sum("n").alias("n")), "ngrams")]
+def ngram_costs(ngrams: DataFrame) -> DataFrame:
+    """``context, sign, cost`` for all ``ngrams``: minus the log-probability, learned from their counts ``n``.
+
+    N-grams with a count of 0 have a cost too, by the shorter ones.
+    """
+    counts = [workspace.write_table(ngrams.groupBy("context", "sign").agg(F.sum("n").alias("n")), "ngrams")]
     for order in range(ORDER - 1, 0, -1):  # shorter ones count the signs they follow
-        shorter = F.col("code").bitwiseAND((1 << (BITS * order)) - 1)
-        counts.insert(0, counts[0].groupBy(shorter.alias("code")).agg(F.count(F.lit(1)).alias("n")))
+        counts.insert(0, counts[0].groupBy(_last(order - 1).alias("context"), "sign").agg(F.count_if(F.col("n") > 0).alias("n")))
 
-    model, below = [], None
+    n, total = F.col("n"), F.col("total")
+    rest, below = F.lit(1.0 / max(1, counts[0].count())), None
     for order, own in enumerate(counts, 1):
         d1, d2, d3 = _discounts(own)
-        off = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        context = F.shiftright("code", BITS).alias("context")
-        sums = own.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("rest"))
-        rows = own.select("code", context, "n", off.alias("off")).join(sums, "context")
-        if below is None:
-            rest = F.lit(1.0 / SIGNS)
-        else:
-            rows = rows.withColumn("shorter", F.col("code").bitwiseAND((1 << (BITS * (order - 1))) - 1)).join(below, "shorter")
+        off = F.when(n == 0, 0.0).when(n == 1, d1).when(n == 2, d2).otherwise(d3)
+        sums = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum(off).alias("left"))
+        rows = own.join(sums, "context")
+        if below is not None:
+            rows = rows.withColumn("shorter", _last(order - 2)).join(below, ["shorter", "sign"])
             rest = F.col("p_shorter")
-        seen = workspace.write_table(rows.select("code", ((F.col("n") - F.col("off")) / F.col("total") + F.col("rest") * rest).alias("p")), "ngram_probabilities")
-        below = seen.select(F.col("code").alias("shorter"), F.col("p").alias("p_shorter"))
-        seen, sums = seen.toArrow(), sums.select("context", "rest").toArrow()
-        model.append(tuple(c.to_numpy() for c in (*seen.columns, *sums.columns)))
-    return alphabet, model
-
-
-def _log_table(model: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """Minus the natural logarithm of the probability of every n-gram."""
-    p = np.full(1, 1.0 / SIGNS, np.float32)
-    for order, (codes, seen, contexts, rest) in enumerate(model, 1):
-        weight = np.ones(SIGNS ** (order - 1), np.float32)
-        weight[contexts] = rest
-        p = np.tile(p, SIGNS) if order > 1 else np.repeat(p, SIGNS)
-        p *= np.repeat(weight, SIGNS)
-        p[codes] = seen
-    return -np.log(p)
-
-
-def surprise(text: Column, alphabet: str, model: list[tuple[np.ndarray, ...]]) -> Column:
-    """Minus the log-probability of each whole text."""
-    made: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def many(texts: list[str]) -> pa.Array:
-        if not made:
-            made.append((_coder(alphabet), _log_table(model)))
-        coder, costs = made[0]
-        return pa.array([float(costs[_codes(t, coder)].sum(dtype=np.float64)) for t in texts], pa.float64())
-
-    @F.arrow_udf("double")
-    def surprised(texts: pa.Array) -> pa.Array:
-        return map_texts(texts, many, pa.float64())
-
-    return surprised(text)
+        p = F.when(total > 0, (n - off + F.col("left") * rest) / total).otherwise(rest)
+        seen = workspace.write_table(rows.select("context", "sign", p.alias("p")), "ngram_probabilities")
+        below = seen.select(F.col("context").alias("shorter"), "sign", F.col("p").alias("p_shorter"))
+    return seen.select("context", "sign", (-F.log("p")).alias("cost"))
+
+
+def document_costs(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``id, lang, length, cost`` for documents ``id, lang, text``: minus the log-probability of each whole text."""
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    spread = lambda column: F.pmod(F.xxhash64(column), F.lit(size // BLOCK + 1)).alias("block")
+    texts = docs.select(
+        F.when(F.col("id").isNull(), spread("text")).otherwise(spread("id")).alias("block"),
+        "id", "lang", F.length("text").alias("length"), F.coalesce("text", F.lit("")).alias("text"),
+    )
+    blocks = texts.groupBy("block")
+    counted = blocks.cogroup(trusted.select(spread("id"), "id").groupBy("block")).applyInArrow(_counted, "block long, context long, sign int, n long")
+    ngrams = workspace.write_table(counted, "block_ngrams")
+    # N-grams grow with the documents, so they are never broadcast, however few there are.
+    costs = ngrams.drop("n").join(ngram_costs(ngrams).hint("merge"), ["context", "sign"])
+    kind = T.StructType([*texts.select("id", "lang", "length").schema.fields, T.StructField("cost", T.DoubleType())])
+    return workspace.write_table(blocks.cogroup(costs.groupBy("block")).applyInArrow(_scored, kind), "document_costs")
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """``key, perplexity, low, high, kept`` for every document; ``trusted`` holds the ids of trusted ones."""
-    ids = trusted.select(F.col(key).alias("_trusted")).dropna().distinct()
-    # Trusted ids grow with the documents, so they are never broadcast, however few there are.
-    good = docs.join(ids.hint("merge"), F.col(key) == F.col("_trusted"), "left_semi")
-    alphabet, model = learn(good, docs, text)
-    scored = workspace.write_table(
-        docs.select(
-            F.col(key).alias("id"), F.col(lang).alias("lang"), F.length(text).alias("length"),
-            surprise(F.col(text), alphabet, model).alias("cost"),
-        ), "document_costs",
-    )
-    from_trusted = scored.join(ids, F.col("id") == F.col("_trusted"), "left_semi").where("length > 0")
+    ids = trusted.select(F.col(key).alias("id")).dropna().distinct()
+    scored = document_costs(docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")), ids)
+    from_trusted = scored.join(ids, "id", "left_semi").where("length > 0")
     mean = from_trusted.agg(F.sum("cost") / F.sum("length")).first()[0] or 0.0
     value = F.when(F.col("length") > 0, F.exp((F.col("cost") + PRIOR * mean) / (F.col("length") + PRIOR)))
     bounds = F.percentile_approx(value, F.array(*map(F.lit, QUANTILES)), 10_000)

@@ -1,6 +1,8 @@
 """Operators on texts, over rows made up for each test; all personal data is invented."""
 
+import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,9 +105,50 @@ def test_perplexity_keeps_clean_text(spark):
     words = "the small cat sat on a warm mat and saw one more bird near its tree".split()
     texts = [" ".join(words[(k * j + k) % len(words)] for j in range(1, 60)) for k in range(1, 300)] + ["#@ %%& zq!! XJ" * 9]
     docs = table(spark, texts)
-    found = by_id(perplexity.perplexities(docs, docs.where("doc_id < 200")))
+    scored = perplexity.perplexities(docs, docs.where("doc_id < 200"))
+    found = by_id(scored)
     assert sum(found[k].kept for k in range(200, 299)) > 90 and not found[299].kept
-    assert found[90 + 1].perplexity is not None and len(found) == docs.select("doc_id").distinct().count()
+    # Two rows have the id 91: one with words and an empty one.
+    assert sorted(r.perplexity is None for r in scored.where("doc_id = 91").collect()) == [False, True]
+    assert len(found) == docs.select("doc_id").distinct().count()
+
+
+def plain_costs(texts, trusted):
+    """Minus the log-probability of each text by the same model, n-gram by n-gram."""
+    grams = lambda t: [("\n\n\n" + t)[k : k + 4] for k in range(len(t))]
+    counts = {4: Counter(g for t in trusted for g in grams(t))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(g[1:] for g in counts[order + 1])
+    off, by_context = {}, {}
+    for order, own in counts.items():
+        n1, n2, n3, n4 = (sum(n == k for n in own.values()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 and n2 and n3 else None
+        pairs = ((1, n1, n2), (2, n2, n3), (3, n3, n4))
+        off[order] = [min(max(k - (k + 1) * y * b / a, 0.05), k - 0.05) for k, a, b in pairs] if y else [0.5, 0.75, 0.9]
+        for g, n in own.items():
+            by_context.setdefault((order, g[:-1]), []).append(n)
+    signs = len(set("".join(texts)))
+
+    def p(g):
+        if not g:
+            return 1 / signs
+        followers, n, d = by_context.get((len(g), g[:-1])), counts[len(g)][g], off[len(g)]
+        if not followers:
+            return p(g[1:])
+        return (n - (d[min(n, 3) - 1] if n else 0) + sum(d[min(m, 3) - 1] for m in followers) * p(g[1:])) / sum(followers)
+
+    return [-sum(math.log(p(g)) for g in grams(t)) for t in texts]
+
+
+@pytest.mark.parametrize("block", [100, 8_000_000])
+def test_text_costs_equal_a_plain_model(spark, monkeypatch, block):
+    monkeypatch.setattr(perplexity, "BLOCK", block)
+    texts = [" ".join("the small cat saw 1 more 😀 bird".split()[k % 5 : k % 7 + 2]) + "é" * (k % 3) for k in range(60)] + ["Zebra 語"]
+    docs = spark.createDataFrame([(k, "en", t) for k, t in enumerate(texts)] + [(None, None, texts[0]), (90, None, None)], "id long, lang string, text string")
+    found = by_id(perplexity.document_costs(docs, docs.where("id < 40").select("id")), "id")
+    expected = plain_costs(texts, texts[:40])
+    assert [found[k].cost for k in range(61)] == pytest.approx(expected)
+    assert found[None].cost == pytest.approx(expected[0]) and (found[90].cost, found[90].length) == (0, None)
 
 
 def test_toxicity_on_held_out_texts(spark):
