@@ -113,6 +113,13 @@ def test_perplexity_keeps_clean_text(spark):
     assert len(found) == docs.select("doc_id").distinct().count()
 
 
+def test_perplexity_tells_rare_letters_apart(spark):
+    common = "".join(map(chr, range(0x21, 0x7F)))
+    texts = [common * 20] * 20 + ["გამარჯობა ყველას " * 3] * 5 + ["ააბგოჯრამ სალეყავ " * 3]
+    found = by_id(perplexity.perplexities(table(spark, texts), table(spark, texts).where("doc_id < 24")))
+    assert found[25].perplexity > 1.5 * found[24].perplexity
+
+
 def plain_costs(texts, trusted):
     """Minus the log-probability of each text by the same model, n-gram by n-gram."""
     grams = lambda t: [("\n\n\n" + t)[k : k + 4] for k in range(len(t))]
