@@ -44,6 +44,12 @@ def test_personal_data_spans_and_mask(spark):
     assert masked[1].text == "card [card], [phone]" and masked[90].text is None and masked[0].score == 0.5
 
 
+def test_ibans_end_where_their_country_says(spark):
+    texts = ["ES91 2100 0418 4502 0005 1332 BIC X", "BE68 5390 0754 7034 TRANSFER", "AT61 1904 3002 3457 3201 GB82 WEST 1234 5698 7654 32 NOW", "ES91 2100 0418 4502 0005 1333 BIC"]
+    masked = by_id(personal_data.mask(table(spark, texts)))
+    assert [masked[k].text for k in range(4)] == ["[iban] BIC X", "[iban] TRANSFER", "[iban] [iban] NOW", texts[3]]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(k, "w " * (k % 7 + 1), None, "abc"[k % 3] if k % 10 else None, 0.0) for k in range(3000)]
     found = mixing.mixed_sizes(spark.createDataFrame(rows, SCHEMA)).toPandas()
