@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from patternlab.llm.arrays import blank_words, gather_ranges, map_texts
 
 BLANK = "▁"
-N_BEST = 2
+N_BEST = 8
 #: Log-probability of each byte written for want of a piece, below that of any piece.
 BYTE_SCORE = -20.0
 _COMMON = 160

@@ -62,9 +62,10 @@ def test_mix_reaches_targets(spark):
     assert mixing.mixed_sizes(docs.limit(0)).count() == 0
 
 
-def test_pieces_round_trip_and_scores(spark, vocabulary):
+@pytest.mark.parametrize("asked", [{"n": 3}, {}])
+def test_pieces_round_trip_and_scores(spark, vocabulary, asked):
     texts = ["the cat", "  x é▁ 語\n q ", "a", "<s> [1]"]
-    found = by_id(pieces.checked_pieces(table(spark, texts), vocabulary, n=3))
+    found = by_id(pieces.checked_pieces(table(spark, texts), vocabulary, **asked))
     assert all(r.round_trip for r in found.values()) and found[90].ids == []
     with open(vocabulary, "rb") as f:
         vocab = pieces.vocabulary(f.read())
@@ -75,7 +76,7 @@ def test_pieces_round_trip_and_scores(spark, vocabulary):
             return [0.0]
         return [score[text[:k]] + s for k in range(1, len(text) + 1) if text[:k] in score for s in paths(text[k:])]
 
-    assert [w.score for w in found[0].n_best] == pytest.approx(sorted(paths("▁the▁cat"), reverse=True)[:3], abs=1e-4)
+    assert [w.score for w in found[0].n_best] == pytest.approx(sorted(paths("▁the▁cat"), reverse=True)[: asked.get("n", 8)], abs=1e-4)
 
 
 def test_token_counts_equal_the_library(spark, vocabulary):
