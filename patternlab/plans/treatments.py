@@ -9,7 +9,7 @@ from patternlab import workspace
 from patternlab.functions import report_text
 from patternlab.operators import categories as cat
 from patternlab.sources.tables import read_table
-from patternlab.sources.treatments import load_treatment_records
+from patternlab.sources.treatments import load_treatment_records, read_treatment_csv
 
 PARK = "park_name"
 YEAR = "yr"
@@ -24,9 +24,13 @@ def _write_report(df: DataFrame, order_cols, job: str, bounded: bool = False) ->
     report_text.write_lines(lines, workspace.fresh_dir(df.sparkSession, job))
 
 
-def load_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the yearly exports against the declared schema and write them as one table by year."""
-    return load_treatment_records(_records(spark, folder))
+def load_records(spark: SparkSession, folder: str, csv: bool = False) -> DataFrame:
+    """Check the yearly exports against the declared schema and write them as one table by year.
+
+    With ``csv`` they are read from ``<folder>/tree_treatments.csv``, a file or a folder of files.
+    """
+    records = read_treatment_csv(spark, f"{folder.rstrip('/')}/tree_treatments.csv") if csv else _records(spark, folder)
+    return load_treatment_records(records)
 
 
 def record_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,12 +91,15 @@ def test_load_keeps_every_row_and_checks_schema(spark, sf):
 
 
 def test_csv_export_round_trip(spark, sf, scratch_dir):
+    from patternlab.plans.treatments import load_records
     from patternlab.sources.treatments import read_treatment_csv
 
     src = spark.read.parquet(f"{sf}/tree_treatments.parquet")
-    path = f"{scratch_dir}/csv"
+    path = f"{scratch_dir}/tree_treatments.csv"
     (src.write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     back = read_treatment_csv(spark, path)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    loaded = load_records(spark, scratch_dir, csv=True).select(*src.columns)
+    assert loaded.exceptAll(src).count() == 0 and src.exceptAll(loaded).count() == 0
