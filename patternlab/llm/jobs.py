@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patternlab.llm import (
+    curve_clusters,
+    exact_copies,
     language,
     mixing,
     near_copies,
@@ -92,3 +95,34 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = toxicity.toxicity(docs, _table(spark, folder, "labels").where(~held_out()))
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+EQUAL_DOCUMENTS_SQL = """
+    WITH plain AS (
+        SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+    )
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+           doc_id = max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+    FROM plain WINDOW same AS (PARTITION BY text)
+"""
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of equal text, which of them stays, and the SHA-256 of every normalised text."""
+    digest = F.sha2(exact_copies.normalised(F.col("text")), 256)
+    docs = _table(spark, folder, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return exact_copies.exact_copies(docs, carry=["text_sha256"])
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, with the inertia of the cluster and of all, and the digest of its centroid."""
+    assigned, centroids = curve_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    named = spark.createDataFrame(list(enumerate(digests)), "cluster int, centroid_sha256 string")
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia")).first()[0] or 0
+    by_cluster = inertia.join(named, "cluster").withColumn("inertia", F.lit(total).cast("long"))
+    # One row for each centroid, so its size doesn't follow the data.
+    return assigned.join(F.broadcast(by_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

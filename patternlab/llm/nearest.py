@@ -44,7 +44,7 @@ def segment_features(whole: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack((means * np.sqrt(lengths), np.sqrt(spread)))
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def whole_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Exact inner products; in Python's whole numbers where doubles could round."""
     if np.abs(vectors).max(initial=0) * np.abs(query).max() * len(query) < _EXACT:
         return (vectors @ query).astype(np.int64)
@@ -71,7 +71,7 @@ class _Search:
                 least = scores[-1] - 0.5 - slack * np.linalg.norm(query)
                 for own, theirs in zip(self.features, features):
                     left = left[theirs[left] @ own[k] >= least]
-            scores = np.concatenate((scores, _products(vectors[left], query)))
+            scores = np.concatenate((scores, whole_products(vectors[left], query)))
             places = np.concatenate((places, ids[left]))
             order = np.lexsort((places, ~scores))[: self.best]
             self.found[k] = scores[order], places[order]

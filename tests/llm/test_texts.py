@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from patternlab.llm import language, mixing, near_copies, perplexity, personal_data, pieces, token_counts, toxicity
+from patternlab.llm import exact_copies, jobs, language, mixing, near_copies, perplexity, personal_data, pieces, token_counts, toxicity
+from tests.oracle import assert_same_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
 ODD = [(90, None, None, None, 1.0), (91, "", "en", "a", 1.0), (92, " \n", None, "a", None), (93, "x" * 20_000, "en", "b", 1.0)]
@@ -89,6 +90,26 @@ def test_token_counts_equal_the_library(spark, vocabulary):
     assert (found[90].n_tokens, found[91].n_bytes, found[93].over_limit) == (0, 0, True)
 
 
+def test_equal_texts(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "PREFIX", 5)
+    texts = ["Some Words", "some words", "some wordz", "Éa", "éa", "ÉA", "same start, one end", "same start, two end", "lone"] + ["x\n"] * 40
+    docs = table(spark, texts)
+    groups = {}
+    for row in docs.collect():
+        plain = "".join(c.lower() if c.isascii() else c for c in row.text or "")
+        groups.setdefault(plain, []).append(row.doc_id)
+    want = sorted((k, max(own), len(own), k == max(own)) for own in groups.values() for k in own)
+    assert sorted(map(tuple, exact_copies.exact_copies(docs).collect())) == want
+    found = exact_copies.exact_copies(docs, carry=["score"])
+    assert found.columns == ["doc_id", "keep_id", "group_size", "kept", "score"]
+    assert sorted(r.doc_id for r in exact_copies.drop_copies(docs).collect()) == sorted(k for k, keep, _, _ in want if k == keep)
+    assert exact_copies.exact_copies(docs.limit(0)).count() == 0
+
+
+def test_equal_documents_match_sql(spark, sf):
+    assert_same_rows(jobs.equal_documents(spark, sf), sf, jobs.EQUAL_DOCUMENTS_SQL)
+
+
 @pytest.mark.parametrize("block", [2, 400])
 def test_near_copies_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "TEXT_BLOCK", block)
