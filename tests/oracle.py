@@ -6,16 +6,13 @@ import os
 
 import duckdb
 
-TABLES = ["tree_treatments", "movie_ratings", "rating_lines", "plant_lines", "territories"]
-
-
 def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(folder):
+        table, ending = os.path.splitext(name)
+        if ending == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     return con
 
 
