@@ -5,8 +5,8 @@ Normalised vectors are hashed by random projections cut into steps of ``WIDTH``
 in each of ``TABLES`` tables. Vectors that share a bucket are compared exactly,
 by cosine in double precision. Equal vectors are compared once.
 
-A pair at exactly the threshold is missed with a probability of 7 in 100,000,
-one at 0.98 with less than 1 in 10 million. Vectors that are null, empty, zero
+A pair at exactly the threshold is missed with a probability of 6 in 10,000,
+one at 0.98 practically never; of unrelated pairs, 1.4% are compared. Vectors that are null, empty, zero
 or hold null or non-finite components, and those without a label, have no
 links; neither have vectors of different lengths.
 """
@@ -26,9 +26,9 @@ from patternlab.llm.arrays import mix64
 from patternlab.llm.groups import cells, components, in_cells, smallest_linked
 
 COSINE = 0.93
-WIDTH = 2.0
-PROJECTIONS = 6
-TABLES = 20
+WIDTH = 2.5
+PROJECTIONS = 14
+TABLES = 40
 BLOCK = 1000
 
 
@@ -50,11 +50,11 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return wide / np.linalg.norm(wide, axis=1, keepdims=True)
 
 
-def buckets(units: np.ndarray) -> np.ndarray:
-    """A column of bucket hashes for each table."""
-    directions, shift = _projections(units.shape[1])
-    steps = np.floor((units @ directions + shift) / WIDTH).astype(np.int64).view(np.uint64).reshape(len(units), TABLES, PROJECTIONS)
-    name = np.broadcast_to(np.arange(TABLES, dtype=np.uint64), (len(units), TABLES))
+def buckets(units: np.ndarray, tables: int = TABLES) -> np.ndarray:
+    """A column of bucket hashes for each of the first ``tables``."""
+    directions, shift = (x[..., : tables * PROJECTIONS] for x in _projections(units.shape[1]))
+    steps = np.floor((units @ directions + shift) / WIDTH).astype(np.int64).view(np.uint64).reshape(len(units), tables, PROJECTIONS)
+    name = np.broadcast_to(np.arange(tables, dtype=np.uint64), (len(units), tables))
     for k in range(PROJECTIONS):
         name = mix64(name * np.uint64(0x9E3779B97F4A7C15) + steps[:, :, k])
     return name.view(np.int64)
@@ -81,11 +81,16 @@ def _compare(threshold: float):
         np.fill_diagonal(linked, False)
         if side[0] >= 0:
             linked &= side[:, None] != side
-        low = smallest_linked(ids, *np.nonzero(linked))
-        if linked.any():
-            for earlier in buckets(units).T[: table[0]]:
-                linked &= earlier[:, None] != earlier
-        return {"id": ids, "links": (linked @ copies).astype(np.int64), "low": low}
+        a, b = np.nonzero(linked)
+        low = smallest_linked(ids, a, b)
+        if len(a):
+            ends, place = np.unique(a, return_inverse=True)  # each link stands in both directions
+            other = np.searchsorted(ends, b)
+            for earlier in buckets(units[ends], int(table[0])).T:
+                new = earlier[place] != earlier[other]
+                place, other = place[new], other[new]
+            a, b = ends[place], ends[other]
+        return {"id": ids, "links": np.bincount(a, copies[b], len(ids)).astype(np.int64), "low": low}
 
     return compared
 
