@@ -39,6 +39,7 @@ N_BEST = 8
 BYTE_SCORE = -20.0
 _COMMON = 160
 _KNOWN_WORDS = 400_000
+_KNOWN_LISTS = 40_000
 _LITERAL_BLANK = 0x110000
 
 
@@ -269,10 +270,12 @@ class Encoder:
         for name, own in (("start", start), ("length", length), ("total", total), ("loss", loss)):
             setattr(self, name, np.concatenate((getattr(self, name), own)))
 
-    def __call__(self, texts: list[str]) -> pa.Array:
+    def __call__(self, texts: list[str]) -> pa.StructArray:
         split = [blank_words(t) for t in texts]
         if len(self.place) > _KNOWN_WORDS:
             self._forget()
+        if len(self.lists) > _KNOWN_LISTS:
+            self.lists.clear()
         self._learn(list(set().union(*split).difference(self.place)))
         at = [np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)) for words in split]
         near = [self._nearest(a) for a in at]
@@ -350,31 +353,41 @@ def _as_arrow(rows: list[tuple[np.ndarray, list]]) -> pa.Array:
     return pa.StructArray.from_arrays([ids, pa.array(others, _RESULT.field(1).type)], ["ids", "n_best"])
 
 
-def encode(text: Column, model: bytes, n: int = N_BEST) -> Column:
-    """A struct of the best ``ids`` and the ``n_best`` segmentations, each as score and edits of those ids."""
+def encode(text: Column, model: bytes, n: int = N_BEST, checked: bool = False) -> Column:
+    """A struct of the best ``ids`` and the ``n_best`` segmentations, each as score and edits of those ids.
+
+    ``checked`` adds ``round_trip``, whether the ids decode to the text.
+    """
     made: list[Encoder] = []
+    kind = pa.struct([*_RESULT, *[pa.field("round_trip", pa.bool_())] * checked])
+
+    def encoded(texts: list[str]) -> pa.StructArray:
+        pieces = made[0](texts)
+        if not checked:
+            return pieces
+        same = [spell(made[0].vocab, ids.values.to_numpy()) == t for ids, t in zip(pieces.field("ids"), texts)]
+        return pa.StructArray.from_arrays([*pieces.flatten(), pa.array(same, pa.bool_())], [f.name for f in kind])
 
-    @F.arrow_udf(_RESULT_SQL)
-    def encoded(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(_RESULT_SQL[:-1] + ",round_trip:boolean>" * checked + ">" * (not checked))
+    def encode_batch(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(Encoder(model, n))
-        return map_texts(texts, made[0], _RESULT)
+        return map_texts(texts, encoded, kind)
+
+    return encode_batch(text)
+
 
-    return encoded(text)
+def spell(vocab: Vocabulary, ids: np.ndarray) -> str:
+    """The text of pieces, without the blank that encoding put before it."""
+    return vocab.all_bytes[gather_ranges(vocab.byte_start[ids], vocab.byte_length[ids])].tobytes().decode("utf-8", "replace")[1:]
 
 
 def decode(ids: Column, model: bytes) -> Column:
-    """The text of each list of ids, without the blank that encoding put before it; null for null."""
+    """The text of each list of ids; null for null."""
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         vocab = vocabulary(model)
-        flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in lists)])
-        out = []
-        for a, b, valid in zip(ends[:-1], ends[1:], lists.is_valid().to_pylist()):
-            own = flat[a:b]
-            spelled = vocab.all_bytes[gather_ranges(vocab.byte_start[own], vocab.byte_length[own])].tobytes()
-            out.append(spelled.decode("utf-8", "replace")[1:] if valid else None)
-        return pa.array(out, pa.string())
+        return pa.array([spell(vocab, own.values.to_numpy()) if own.is_valid else None for own in lists], pa.string())
 
     return decoded(ids)
 
@@ -390,6 +403,4 @@ def checked_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text:
     """``key, ids, n_best, round_trip``: each text's pieces, and whether decoding gives the text back."""
     with open(model_path, "rb") as f:
         model = f.read()
-    found = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"), encode(F.col(text), model, n).alias("_pieces"))
-    same = decode(F.col("_pieces.ids"), model) == F.col("_text")
-    return found.select(key, "_pieces.ids", "_pieces.n_best", same.alias("round_trip"))
+    return docs.select(key, encode(F.col(text), model, n, checked=True).alias("_pieces")).select(key, "_pieces.*")
