@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from patternlab.llm.arrays import map_texts, text_slices
 
 PROFILE = 300
+LEAST = 0.7
 UNKNOWN = "und"
 _FLUSH = 500_000
 _RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64())])
@@ -123,6 +124,22 @@ def identify(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: st
     return found.select(key, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
 
 
-def drop_unknown(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text") -> DataFrame:
-    """``docs`` without those in no learned language: no letters, or no frequent n-gram of any language."""
-    return docs.where(detect(F.col(text), profiles)["score"] > 0)
+def least_scores(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """The score below which a text isn't in the language: ``LEAST`` of what nearly all labelled texts of it reach."""
+    found = docs.select(F.col(lang).alias("lang"), detect(F.col(text), profiles).alias("found")).where(F.col("found.lang") == F.col("lang"))
+    reached = found.groupBy("lang").agg(F.percentile_approx("found.score", F.lit(0.001), F.lit(10_000)).alias("score"))
+    return {r["lang"]: LEAST * r["score"] for r in reached.collect()}
+
+
+def drop_unknown(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` without those in none of the languages that ``lang`` names: no letters, or too few of a language's n-grams.
+
+    Without any labelled text, all documents go.
+    """
+    profiles = learn_profiles(docs, text, lang)
+    least = least_scores(docs, profiles, text, lang)
+    if not least:
+        return docs.where(F.lit(False))
+    found = detect(F.col(text), profiles)
+    bounds = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
+    return docs.where(found["score"] >= F.try_element_at(bounds, found["lang"]))

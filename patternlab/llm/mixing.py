@@ -118,5 +118,6 @@ def mixed_sizes(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
 def mix_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with the columns of ``docs``."""
     plan = mixing_plan(document_sizes(docs, key), key, **options)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return with_copies(docs, plan.select("source", "whole", "fraction", "seed"), key).select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    rows = docs.select(key, "source", F.struct("*").alias("row"))
+    taken = with_copies(rows, plan.select("source", "whole", "fraction", "seed"), key)
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

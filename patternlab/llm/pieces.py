@@ -271,6 +271,11 @@ class Encoder:
             setattr(self, name, np.concatenate((getattr(self, name), own)))
 
     def __call__(self, texts: list[str]) -> pa.StructArray:
+        """The pieces of each text; one that repeats the text before it is not encoded again."""
+        new = np.array([not k or texts[k] != texts[k - 1] for k in range(len(texts))])
+        return self._encoded([texts[k] for k in np.flatnonzero(new)]).take(pa.array(np.cumsum(new) - 1))
+
+    def _encoded(self, texts: list[str]) -> pa.StructArray:
         split = [blank_words(t) for t in texts]
         if len(self.place) > _KNOWN_WORDS:
             self._forget()

@@ -58,7 +58,8 @@ def test_mix_reaches_targets(spark):
     by = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"), size=("size", "sum"), all=("source_size", "first"))
     assert (by["size"] == by["all"]).all() and abs(by.target.sum() - 1.5 * found["size"].sum()) < 1
     assert ((by.taken - by.target).abs() < 0.02 * by.target).all() and (found.taken <= 2 * found["size"]).all()
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns({"seed": F.lit(1), "fraction": F.lit("x"), "whole": F.lit(None), "row": F.lit(2)})
+    assert mixing.mix_documents(docs).columns == docs.columns
     assert mixing.mix_documents(docs).agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == found.taken.sum()
     assert mixing.mixed_sizes(docs.limit(0)).count() == 0
 
