@@ -18,7 +18,7 @@ from patternlab.llm.jobs import vocabulary_path
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the labelled languages."""
-    return language.drop_unknown(docs, language.learn_profiles(docs))
+    return language.drop_unknown(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
