@@ -126,9 +126,10 @@ def identify(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: st
 
 def least_scores(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text", lang: str = "lang") -> dict[str, float]:
     """The score below which a text isn't in the language: ``LEAST`` of what nearly all labelled texts of it reach."""
-    found = docs.select(F.col(lang).alias("lang"), detect(F.col(text), profiles).alias("found")).where(F.col("found.lang") == F.col("lang"))
-    reached = found.groupBy("lang").agg(F.percentile_approx("found.score", F.lit(0.001), F.lit(10_000)).alias("score"))
-    return {r["lang"]: LEAST * r["score"] for r in reached.collect()}
+    found = docs.where(F.col(lang).isNotNull()).select(detect(F.col(text), profiles).alias("found"))
+    reached = found.groupBy("found.lang").agg(F.percentile_approx("found.score", F.lit(0.001), F.lit(10_000)).alias("score"))
+    # Filtered here, because Spark would take a filter to the texts and detect every language twice.
+    return {r["lang"]: LEAST * r["score"] for r in reached.collect() if r["lang"] != UNKNOWN}
 
 
 def drop_unknown(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
