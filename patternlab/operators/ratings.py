@@ -15,7 +15,7 @@ one-value scalar subquery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patternlab.functions.hashing import seeded_fraction
@@ -158,3 +158,22 @@ def upsert_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     merging the same updates twice or in any batch order gives the same table.
     """
     return latest_ratings(current.select(*KEY, RATING, TS).unionByName(updates.select(*KEY, RATING, TS)))
+
+
+def feed_changes(ratings: DataFrame, feed: DataFrame) -> DataFrame:
+    """``batch_id, lines, invalid, inserted, replaced``: what each batch of a feed changes in ``ratings``.
+
+    ``feed`` holds parsed lines with ``valid`` and ``batch_id``; batches merge in
+    ascending order. The ratings of a pair, those of the table first, are read in
+    that order with the latest one so far, so no batch waits for another.
+    """
+    latest = F.struct(TS, RATING).alias("_new")
+    told = feed.where("valid").groupBy(*KEY, "batch_id").agg(F.max(latest).alias("_new"))
+    first = ratings.select(*KEY, F.lit(None).cast("bigint").alias("batch_id"), latest)  # nulls come first
+    before = Window.partitionBy(*KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    merged = first.unionByName(told).withColumn("_old", F.max("_new").over(before)).where(F.col("batch_id").isNotNull())
+    changes = merged.groupBy("batch_id").agg(
+        F.count_if(F.col("_old").isNull()).alias("inserted"), F.count_if(F.col("_new") > F.col("_old")).alias("replaced")
+    )
+    lines = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("invalid"))
+    return lines.join(changes, "batch_id", "left").na.fill(0, ["inserted", "replaced"])

@@ -13,11 +13,13 @@ from patternlab import workspace
 from patternlab.functions import report_text
 from patternlab.operators import factorization as fz
 from patternlab.operators import ratings as rt
+from patternlab.operators import recommendations as rec
 from patternlab.operators import sketches
-from patternlab.sources.rating_lines import split_rating_lines
+from patternlab.sources.rating_lines import split_rating_lines, with_parsed_rating
 from patternlab.sources.tables import read_table
 
 SEED = 123
+LIKED = 4.0
 
 
 def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +124,55 @@ def biased_als_rmse(spark: SparkSession, folder: str, seed: int = SEED, rank: in
     return rt.rmse(full)
 
 
+def _recommended(train: DataFrame, n: int, settings: fz.AlsSettings) -> DataFrame:
+    """Each user's best unrated movies by factors of the interactions plus the means."""
+    inter = workspace.checkpoint(rt.interactions(train))
+    users, movies = rec.factor_vectors(fz.fit_factors(inter, "interaction", settings))
+    mu = rt.global_mean_value(train)
+    # One more component each: user mean times 1 on one side, 1 times movie mean on the other.
+    users = users.join(rt.user_means(train), "user_id").select(
+        "user_id", F.concat("vector", F.array(F.lit(1.0), F.col("user_mean") - mu)).alias("vector")
+    )
+    movies = movies.join(rt.item_means(train), "movie_id").select(
+        "movie_id", F.concat("vector", F.array("item_mean", F.lit(1.0))).alias("vector")
+    )
+    return rec.top_unrated(workspace.checkpoint(users), movies, train, n)
+
+
+def top_recommendations(spark: SparkSession, folder: str, n: int = 10, seed: int = SEED, rank: int = 70) -> DataFrame:
+    """The ``n`` unrated movies that the biased factor model scores highest for every user."""
+    current = workspace.checkpoint(current_ratings(spark, folder))
+    return _recommended(current, n, fz.AlsSettings(rank=rank, seed=seed))
+
+
+def recommendation_quality(spark: SparkSession, folder: str, n: int = 10, seed: int = SEED, rank: int = 70) -> DataFrame:
+    """How many of the movies that users liked in the test set are among their top ``n``, by factors and by popularity."""
+    s = _split_checkpointed(spark, folder, seed)
+    train = rt.training(s)
+    liked = rt.testing(s).where(F.col("rating") >= LIKED).join(train.select("user_id").distinct(), "user_id", "left_semi")
+    one = F.array(F.lit(1.0)).alias("vector")
+    counted = train.groupBy("movie_id").agg(F.array(F.count(F.lit(1)).cast("double")).alias("vector"))
+    lists = {
+        "factors": _recommended(train, n, fz.AlsSettings(rank=rank, seed=seed)),
+        "popular": rec.top_unrated(train.select("user_id").distinct().select("user_id", one), counted, train, n),
+    }
+    judged = [rec.list_quality(found, liked).select(F.lit(name).alias("recommender"), "*") for name, found in lists.items()]
+    return judged[0].unionByName(judged[1])
+
+
+def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every movie the ``n`` others that the same users rate most alike."""
+    return rec.similar_movies(workspace.checkpoint(current_ratings(spark, folder)), n)
+
+
+def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """New ratings, replaced ratings and invalid lines of every batch of the rating feed."""
+    parsed = with_parsed_rating(read_table(spark, folder, "rating_lines")).drop("line", "arrived_at")
+    return rt.feed_changes(read_table(spark, folder, "movie_ratings"), workspace.write_table(parsed, "parsed_feed")).select(
+        "batch_id", "lines", "invalid", "inserted", "replaced"
+    )
+
+
 def load_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the rating feed; quarantine bad lines; write parsed rows partitioned by batch_id."""
     feed = read_table(spark, folder, "rating_lines")
@@ -232,3 +283,31 @@ WHERE rn = 1
 STREAM_ITEM_MEANS_SQL = VALID_LINES_SQL + """
 SELECT movie_id, count(*) AS ratings, avg(rating) AS mean FROM valid GROUP BY movie_id
 """
+
+SIMILAR_MOVIES_SQL = CURRENT_AND_SPLIT_SQL + """,
+d AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM cur),
+len AS (SELECT movie_id, sqrt(sum(d * d)) AS len FROM d GROUP BY movie_id HAVING sum(d * d) > 0),
+alike AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, round(sum(a.d * b.d) / (any_value(la.len) * any_value(lb.len)), 6) AS similarity
+  FROM d a JOIN d b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  JOIN len la ON la.movie_id = a.movie_id JOIN len lb ON lb.movie_id = b.movie_id
+  GROUP BY a.movie_id, b.movie_id)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS rank, similar_id, similarity
+FROM alike WHERE similarity > 0 QUALIFY rank <= 10
+"""
+
+FEED_CHANGES_SQL = VALID_LINES_SQL + """,
+told AS (
+  SELECT user_id, movie_id, batch_id, max({'ts': ts, 'rating': rating}) AS new FROM valid GROUP BY ALL
+  UNION ALL SELECT user_id, movie_id, -1000000, max({'ts': ts, 'rating': rating}) FROM movie_ratings GROUP BY ALL),
+merged AS (
+  SELECT *, max(new) OVER (PARTITION BY user_id, movie_id ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old
+  FROM told),
+changes AS (
+  SELECT batch_id, count(*) FILTER (WHERE old IS NULL) AS inserted, count(*) FILTER (WHERE new > old) AS replaced
+  FROM merged GROUP BY batch_id),
+good AS (SELECT batch_id, count(*) AS n FROM valid GROUP BY batch_id),
+lines AS (SELECT batch_id, count(*) AS lines FROM rating_lines GROUP BY batch_id)
+SELECT batch_id, lines, lines - coalesce(n, 0) AS invalid, coalesce(inserted, 0) AS inserted, coalesce(replaced, 0) AS replaced
+FROM lines LEFT JOIN good USING (batch_id) LEFT JOIN changes USING (batch_id)
+"""

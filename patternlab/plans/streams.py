@@ -15,11 +15,15 @@ from patternlab.streaming import jobs
 from patternlab.streaming.io import table_stream
 
 
-def _job(spark: SparkSession, name: str, path: str) -> str:
-    """A folder of stream state; a table in a single file is a new stream once it was replaced."""
+def _job(spark: SparkSession, name: str, path: str, start: str | None = None) -> str:
+    """A folder of stream state; a table in a single file is a new stream once it was replaced.
+
+    So is one whose result starts from the table at ``start``, once that has changed.
+    """
     path = workspace.local_path(path)
     record = workspace.input_record(spark, path) if workspace.is_file(spark, path) else ""
-    return workspace.job_dir(spark, name, workspace.source_key(path, record))
+    origin = [workspace.local_path(start), workspace.input_record(spark, start)] if start else []
+    return workspace.job_dir(spark, name, workspace.source_key(path, record, *origin))
 
 
 def treatment_stream_park_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,23 +44,24 @@ def ratings_stream_item_means(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rating_item_means(table_stream(spark, path), _job(spark, "rating_item_means", path))
 
 
-def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratings table kept current with the rating feed, one micro-batch at a time."""
+def _ingest(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = table_path(folder, "rating_lines")
-    base = read_table(spark, folder, "movie_ratings")
-    return jobs.rating_ingest(base, table_stream(spark, path), _job(spark, "rating_ingest", path)).ratings
+    job = _job(spark, name, path, table_path(folder, "movie_ratings"))
+    return jobs.rating_ingest(read_table(spark, folder, "movie_ratings"), table_stream(spark, path), job).ratings
+
+
+def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ratings table, kept current with the rating feed one micro-batch at a time."""
+    return _ingest(spark, folder, "rating_ingest")
 
 
 def ratings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the valid feed lines into the ratings table, latest rating per (user, movie).
+    """Merge the valid feed lines into the stored ratings table, latest rating per (user, movie).
 
-    Runs the feed through the ingest job: each committed micro-batch is one
-    merged delta, invalid lines are quarantined, and a rerun resumes at the
-    first feed file not yet committed.
+    Invalid lines are quarantined. A rerun merges only feed files that came
+    since, and after a stop it goes on with the first one not yet committed.
     """
-    path = table_path(folder, "rating_lines")
-    base = read_table(spark, folder, "movie_ratings")
-    return jobs.rating_ingest(base, table_stream(spark, path), _job(spark, "rating_upsert", path)).ratings
+    return _ingest(spark, folder, "rating_upsert")
 
 
 def ratings_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:

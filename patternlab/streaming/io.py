@@ -45,17 +45,25 @@ def unit_writer(root: str, parts: Callable[[DataFrame, int], dict[str, DataFrame
     return write
 
 
-def committed_units(spark: SparkSession, root: str, name: str, before: int | None = None) -> list[str]:
-    """Committed unit paths of output ``name``, optionally only epochs below ``before``."""
-    out = []
-    for unit in workspace.list_units(spark, f"{root}/{name}", "epoch="):
-        epoch = int(unit.split("=", 1)[1])
-        if before is not None and epoch >= before:
-            continue
-        path = workspace.committed_attempt(spark, f"{root}/{name}/{unit}")
-        if path:
-            out.append(path)
-    return out
+def committed_units(spark: SparkSession, root: str, name: str, before: int | None = None, after: int | None = None) -> list[str]:
+    """Committed unit paths of output ``name``, optionally only epochs below ``before`` and above ``after``.
+
+    Only units in that range are looked up in the file system.
+    """
+    units = [u for u in workspace.list_units(spark, f"{root}/{name}", "epoch=")
+             if (before is None or epoch_of(u) < before) and (after is None or epoch_of(u) > after)]
+    paths = [workspace.committed_attempt(spark, f"{root}/{name}/{unit}") for unit in units]
+    return [path for path in paths if path]
+
+
+def newest_unit(spark: SparkSession, root: str, name: str, before: int | None = None) -> str | None:
+    """The committed unit of the highest epoch, optionally below ``before``."""
+    for unit in reversed(workspace.list_units(spark, f"{root}/{name}", "epoch=")):
+        if before is None or epoch_of(unit) < before:
+            path = workspace.committed_attempt(spark, f"{root}/{name}/{unit}")
+            if path:
+                return path
+    return None
 
 
 def epoch_of(path: str) -> int:
@@ -69,10 +77,7 @@ def read_units(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
     ``before`` / ``after`` keep only units of lower / higher micro-batch ids.
     """
-    paths = committed_units(spark, root, name, before)
-    if after is not None:
-        paths = [p for p in paths if epoch_of(p) > after]
-    return read_paths(spark, paths, schema, with_epoch)
+    return read_paths(spark, committed_units(spark, root, name, before, after), schema, with_epoch)
 
 
 def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType | str,

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patternlab.operators import ratings as rt
 from patternlab.sources.plant_lines import mining_items, parse_plant_lines
 from patternlab.sources.rating_lines import split_rating_lines
 from patternlab import workspace
-from patternlab.streaming.io import committed_units, epoch_of, read_paths, read_units, run_to_end, unit_writer
+from patternlab.streaming import ratings_table
+from patternlab.streaming.io import committed_units, epoch_of, newest_unit, read_paths, read_units, run_to_end, unit_writer
 
 DAY_SECONDS = 86400
 
@@ -50,10 +50,10 @@ def current_values(spark, root: str, schema, key: list[str], values: list[str],
     micro-batch it covers), so later reads do not grow with the stream's age.
     Older units stay where they are; readers simply skip them.
     """
-    snaps = committed_units(spark, root, "snapshot")
-    start = epoch_of(snaps[-1]) if snaps else -1
-    recent = [p for p in committed_units(spark, root, "updates") if epoch_of(p) > start]
-    current = _latest_per_key(read_paths(spark, snaps[-1:] + recent, schema, with_epoch=True), key, values)
+    snapshot = newest_unit(spark, root, "snapshot")
+    recent = committed_units(spark, root, "updates", after=epoch_of(snapshot) if snapshot else None)
+    paths = [snapshot, *recent] if snapshot else recent
+    current = _latest_per_key(read_paths(spark, paths, schema, with_epoch=True), key, values)
     if len(recent) >= compact_after:
         last = max(epoch_of(p) for p in recent)
         workspace.write_unit(current, f"{root}/snapshot/epoch={last:012d}")
@@ -102,35 +102,31 @@ class IngestResult:
     quarantine: DataFrame  # invalid feed rows with their batch_id
 
 
-def rating_ingest(base: DataFrame, stream: DataFrame, job_dir: str,
-                  compact_after: int = COMPACT_AFTER) -> IngestResult:
-    """Keep the ratings table current with the rating feed.
+def rating_ingest(base: DataFrame, stream: DataFrame, job_dir: str) -> IngestResult:
+    """Keep a stored ratings table current with the rating feed.
 
-    Each micro-batch quarantines its invalid lines and writes its valid
-    ratings, reduced to the latest per (user, movie), as one delta unit. The
-    ratings table is the base table merged with every committed delta; the
-    merge keeps the greatest (ts, rating), so replays and re-deliveries
-    change nothing.
+    The table starts as the latest ratings of ``base``, which later calls with
+    the same folder don't read again. Each micro-batch quarantines its invalid
+    lines and merges its valid ratings into the parts of the table that they
+    belong to. A merge keeps the greatest (ts, rating), so replays and
+    re-deliveries change nothing.
     """
     spark = stream.sparkSession
-
-    def parts(batch: DataFrame, epoch: int) -> dict[str, DataFrame]:
-        good, bad = split_rating_lines(batch)
-        return {"deltas": rt.latest_ratings(good.select(*rt.KEY, "rating", "ts")), "quarantine": bad}
-
-    run_to_end(_start(stream, job_dir, parts))
-    root = f"{job_dir}/out"
-    delta_schema = "user_id bigint, movie_id bigint, rating double, ts bigint"
-    # A snapshot merges the deltas before it, never the base table, whose new rows must still count.
-    snaps = committed_units(spark, root, "snapshot")
-    start = epoch_of(snaps[-1]) if snaps else -1
-    recent = [p for p in committed_units(spark, root, "deltas") if epoch_of(p) > start]
-    feed = rt.latest_ratings(read_paths(spark, snaps[-1:] + recent, delta_schema))
-    ratings = rt.upsert_latest(base, feed)
-    if len(recent) >= compact_after:
-        workspace.write_unit(feed, f"{root}/snapshot/epoch={max(epoch_of(p) for p in recent):012d}")
-    bad = read_units(spark, root, "quarantine", stream.schema)
-    return IngestResult(ratings, bad)
+    table, root = f"{job_dir}/table", f"{job_dir}/out"
+    ratings_table.create(base, table)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            good, bad = split_rating_lines(batch)
+            workspace.write_unit(bad, f"{root}/quarantine/epoch={epoch:012d}")
+            ratings_table.merge(good, table, epoch + 1)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", f"{job_dir}/checkpoint").foreachBatch(merge)
+    run_to_end(writer.trigger(availableNow=True).start())
+    return IngestResult(ratings_table.read(spark, table), read_units(spark, root, "quarantine", stream.schema))
 
 
 @dataclass

@@ -101,7 +101,7 @@ def test_als_scores_exactly_the_warm_test_rows_and_uses_dot_products(spark):
         dot = sum(a * b for a, b in zip(uf[r.user_id], itf[r.movie_id]))
         assert math.isclose(r.prediction, dot, rel_tol=1e-4, abs_tol=1e-4)
     from pyspark.ml.recommendation import ALSModel
-    assert ALSModel.load(fm.path).rank == 4
+    assert ALSModel.load(f"{fm.path}/model").rank == 4
 
 
 def test_rmse_matches_evaluator(spark):

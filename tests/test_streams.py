@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from patternlab.plans import ratings as rp
 from patternlab.plans import streams as sp
 from patternlab.plans import treatments as tp
 from patternlab.sources.rating_lines import split_rating_lines
-from patternlab.streaming import jobs
+from patternlab.streaming import jobs, ratings_table
 from patternlab.streaming.io import table_stream
 from tests.oracle import assert_same_rows, rows_of
 
@@ -56,7 +57,7 @@ def test_ingest_replay_changes_nothing(spark, sf, scratch_dir):
     feed.where("batch_id < 1000").write.parquet(landing)
     base = spark.read.parquet(f"{sf}/movie_ratings.parquet")
     job = workspace.fresh_dir(spark, "test_ingest")
-    jobs.rating_ingest(base, table_stream(spark, landing, feed.schema, 1), job, compact_after=1)
+    jobs.rating_ingest(base, table_stream(spark, landing, feed.schema, 1), job)
     # the rest of the feed, plus a re-delivery of lines already merged
     feed.where("batch_id >= 1000").write.mode("append").parquet(landing)
     feed.where("batch_id < 50").write.mode("append").parquet(landing)
@@ -67,6 +68,42 @@ def test_ingest_replay_changes_nothing(spark, sf, scratch_dir):
     assert out.quarantine.count() == bad.count() + bad.where("batch_id < 50").count()
 
 
+def test_ratings_table_rewrites_only_touched_parts(spark):
+    root = workspace.fresh_dir(spark, "test_ratings_table")
+    rows = [(u, m, 3.0, 10) for u in range(40) for m in range(5)]
+    ratings_table.create(spark.createDataFrame(rows + rows[:9], ratings_table.SCHEMA), root, parts=8)
+    held = ratings_table.stored_parts(spark, root)
+    update = spark.createDataFrame([(1, 1, 4.0, 11), (1, 1, 5.0, 9), (1, 1, 2.0, 11)], ratings_table.SCHEMA)
+    ratings_table.merge(update, root, 1)
+    after = ratings_table.stored_parts(spark, root)
+    assert len(after) == 8 and sum(after[part] != held[part] for part in held) == 1
+    want = sorted([r for r in rows if r[:2] != (1, 1)] + [(1, 1, 4.0, 11)])
+    assert sorted(map(tuple, ratings_table.read(spark, root).collect())) == want
+    ratings_table.merge(update.limit(0), root, 2)
+    ratings_table.merge(spark.createDataFrame([(99, 1, 1.0, 1)], ratings_table.SCHEMA), root, 1)  # a version is merged once
+    assert sorted(map(tuple, ratings_table.read(spark, root).collect())) == want
+
+
+def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
+    root = workspace.fresh_dir(spark, "test_ratings_stop")
+    ratings_table.create(spark.createDataFrame([(1, 1, 3.0, 10), (2, 1, 3.0, 10)], ratings_table.SCHEMA), root)
+    update = spark.createDataFrame([(1, 1, 4.0, 11), (3, 1, 2.0, 5)], ratings_table.SCHEMA)
+    write = workspace.write_unit
+
+    def stopped(df, unit, *rest):
+        if "/versions/" in unit:
+            raise KeyboardInterrupt
+        return write(df, unit, *rest)
+
+    monkeypatch.setattr(workspace, "write_unit", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        ratings_table.merge(update, root, 1)
+    assert ratings_table.read(spark, root).count() == 2
+    monkeypatch.setattr(workspace, "write_unit", write)
+    ratings_table.merge(update, root, 1)
+    assert sorted(map(tuple, ratings_table.read(spark, root).collect())) == [(1, 1, 4.0, 11), (2, 1, 3.0, 10), (3, 1, 2.0, 5)]
+
+
 def brute_daily_counts(rows, delay):
     """Per-batch processing in ascending batch_id, as the feed defines it."""
     by_batch = {}
