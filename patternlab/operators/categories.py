@@ -159,3 +159,17 @@ def approx_distinct_by_group(records: DataFrame, category: str, group_col: str =
     return records.groupBy(group_col).agg(
         F.approx_count_distinct(F.when(has_category(category), F.col(category)), rsd).cast("double").alias(out_col)
     )
+
+
+def presence_history(records: DataFrame, entity: str, period: str, record: str) -> DataFrame:
+    """``entity, records, periods, first, last, longest_gap`` of every entity.
+
+    ``longest_gap`` is the greatest distance between periods with a record, the
+    last of which is followed by the greatest period of the whole table.
+    """
+    seen = records.groupBy(entity).agg(F.count_distinct(record).alias("records"), F.array_sort(F.collect_set(period)).alias("_seen"))
+    last, gaps = F.array_max("_seen"), F.zip_with("_seen", F.slice("_seen", 2, F.size("_seen")), lambda one, other: other - one)
+    return seen.select(
+        entity, "records", F.size("_seen").cast("bigint").alias("periods"), F.array_min("_seen").alias("first"), last.alias("last"),
+        F.greatest(F.array_max(gaps), records.agg(F.max(period)).scalar() - last).alias("longest_gap"),
+    )

@@ -93,6 +93,12 @@ def rule_interest(spark: SparkSession, folder: str, s: float = SUPPORT, c: float
     return out
 
 
+def territory_suggestions(spark: SparkSession, folder: str, s: float = SUPPORT, c: float = CONFIDENCE) -> DataFrame:
+    """Territories where a plant probably grows but isn't listed, with the confidence of the best rule that says so."""
+    baskets, sets = _itemsets(spark, folder, s)
+    return bk.missing_items(baskets, workspace.write_table(bk.rules(sets, c), "plant_rules"), sets)
+
+
 def report_lines(spark: SparkSession, folder: str, s: float = SUPPORT, c: float = CONFIDENCE,
                  n: int = TOP) -> DataFrame:
     """The rule interest report as ``pos, line`` rows, written as a text folder in order."""
@@ -190,6 +196,13 @@ FROM scored s JOIN sets o ON o.items = s.consequent
 ORDER BY len(s.antecedent) DESC, interest DESC, s.antecedent, s.consequent LIMIT 15
 """
 
+TERRITORY_SUGGESTIONS_SQL = itemsets_sql(0.1) + _RULES_SQL + """,
+filled AS (SELECT basket_id, list(item) AS items FROM bi GROUP BY basket_id)
+SELECT h.basket_id, s.consequent[1] AS item, max(s.confidence) AS confidence
+FROM filled h JOIN scored s ON list_has_all(h.items, s.antecedent) AND NOT list_has_all(h.items, s.consequent)
+GROUP BY ALL
+"""
+
 RULES_FOR_STATE_SQL = itemsets_sql(0.1) + _RULES_SQL + """,
 top AS (SELECT item FROM bi GROUP BY item ORDER BY count(*) DESC, item LIMIT 1)
 SELECT antecedent, confidence, zf / (SELECT n FROM n) AS support FROM scored

@@ -185,3 +185,20 @@ GROUP BY species ORDER BY records DESC, species
 def approx_distinct_parks(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct parks per export (HyperLogLog++, within a few percent)."""
     return cat.approx_distinct_by_group(_records(spark, folder), PARK, YEAR, "parks_est")
+
+
+def tree_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tree's treatments by year and its longest time without one, to find neglected trees."""
+    found = cat.presence_history(_records(spark, folder), "tree_id", YEAR, "record_id")
+    return found.toDF("tree_id", "treatments", "years", "first_yr", "last_yr", "longest_gap")
+
+
+TREE_HISTORY_SQL = """
+WITH seen AS (SELECT DISTINCT tree_id, yr FROM tree_treatments),
+gaps AS (
+  SELECT tree_id, yr, coalesce(lead(yr) OVER (PARTITION BY tree_id ORDER BY yr), (SELECT max(yr) FROM tree_treatments)) - yr AS gap
+  FROM seen),
+records AS (SELECT tree_id, count(DISTINCT record_id) AS treatments FROM tree_treatments GROUP BY tree_id)
+SELECT tree_id, any_value(treatments) AS treatments, count(*) AS years, min(yr) AS first_yr, max(yr) AS last_yr, max(gap) AS longest_gap
+FROM gaps JOIN records USING (tree_id) GROUP BY tree_id
+"""

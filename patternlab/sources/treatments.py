@@ -58,20 +58,24 @@ def check_schema(df: DataFrame, schema: T.StructType = TREATMENT_SCHEMA) -> Data
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_treatment_csv(spark: SparkSession, path: str, schema: T.StructType = TREATMENT_SCHEMA) -> DataFrame:
+def read_treatment_csv(
+    spark: SparkSession, path: str, schema: T.StructType = TREATMENT_SCHEMA, line_breaks: bool = False
+) -> DataFrame:
     """Read CSV exports with a header, quoting and UTF-8, checking the header names.
 
     Quoted empty fields read as empty strings and unquoted empty fields as
     null. The header must name exactly the declared columns; values that do not
     parse as their declared type fail the read (FAILFAST) rather than
-    becoming nulls.
+    becoming nulls. With ``line_breaks`` quoted values may hold line breaks;
+    each file is then read by one task, so exports should come in files of
+    moderate size.
     """
     header = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .csv(path)
         .columns
     )
@@ -91,6 +95,7 @@ def read_treatment_csv(spark: SparkSession, path: str, schema: T.StructType = TR
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .option("enforceSchema", False)
+        .option("multiLine", line_breaks)
         .csv(path)
     )
     return raw.select(

@@ -18,6 +18,7 @@ from tests.oracle import assert_same_rows, rows_of
         (bp.association_rules, bp.ASSOCIATION_RULES_SQL, True),
         (bp.rule_interest, bp.RULE_INTEREST_SQL, True),
         (bp.rules_for_state, bp.RULES_FOR_STATE_SQL, True),
+        (bp.territory_suggestions, bp.TERRITORY_SUGGESTIONS_SQL, False),
         (bp.state_support, bp.STATE_SUPPORT_SQL, False),
         (bp.basket_head, bp.BASKET_HEAD_SQL, True),
         (bp.load_plant_lines, bp.LOAD_PLANT_LINES_SQL, False),
@@ -125,3 +126,14 @@ def test_unbounded_report_numbering_matches_window(spark, sf):
     single = report_text.report_lines(counts, order, bounded=True)
     assert sorted(rows_of(spread)) == sorted(rows_of(single))
     assert [r.pos for r in spread.orderBy("pos").collect()] == list(range(1, counts.count() + 1))
+
+
+def test_missing_items_need_a_whole_antecedent(spark):
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a"]), (3, ["a", "b", "c"]), (4, []), (5, ["x"])], "basket_id long, items array<string>")
+    rules = spark.createDataFrame(
+        [(["a", "b"], ["c"], 0.5), (["a"], ["c"], 0.4), (["a"], ["b"], 0.9), (["b"], ["a"], 1.0)],
+        "antecedent array<string>, consequent array<string>, confidence double",
+    )
+    itemsets = spark.createDataFrame([(["a"], 9), (["b"], 5), (["c"], 3), (["a", "b"], 4)], "items array<string>, freq long")
+    found = sorted(map(tuple, bk.missing_items(baskets, rules, itemsets).collect()))
+    assert found == [(1, "c", 0.5), (2, "b", 0.9), (2, "c", 0.4)]

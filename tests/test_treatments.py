@@ -103,3 +103,24 @@ def test_csv_export_round_trip(spark, sf, scratch_dir):
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
     loaded = load_records(spark, scratch_dir, csv=True).select(*src.columns)
     assert loaded.exceptAll(src).count() == 0 and src.exceptAll(loaded).count() == 0
+
+
+def test_csv_values_with_line_breaks(spark, scratch_dir):
+    from patternlab.sources.treatments import TREATMENT_SCHEMA, read_treatment_csv
+
+    parks = ['Parc "A",\nnord', " ", "a\r\nb", None, "é\n\n", "#x", '"']
+    rows = [(k, 2016, 1, None, "x", park, "s", 1.5, None, None, None) for k, park in enumerate(parks)]
+    path = f"{scratch_dir}/exports"
+    text = spark.createDataFrame(rows, TREATMENT_SCHEMA).write.option("header", True).option("escape", '"')
+    text.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    back = read_treatment_csv(spark, path, line_breaks=True)
+    assert [r.park_name for r in back.orderBy("record_id").collect()] == parks
+
+
+def test_tree_history(spark, sf, scratch_dir):
+    assert_same_rows(tp.tree_history(spark, sf), sf, tp.TREE_HISTORY_SQL)
+    rows = [(1, 2012, 7), (2, 2013, 7), (2, 2013, 7), (3, 2017, 7), (4, 2019, 8), (5, 2012, 9)]
+    records = spark.createDataFrame(rows, "record_id long, yr int, tree_id long")
+    records.write.parquet(f"{scratch_dir}/tree_treatments.parquet")
+    found = sorted(map(tuple, tp.tree_history(spark, scratch_dir).collect()))
+    assert found == [(7, 3, 3, 2012, 2017, 4), (8, 1, 1, 2019, 2019, 0), (9, 1, 1, 2012, 2012, 7)]
