@@ -76,6 +76,7 @@ def _counted(docs: pa.Table, trusted: pa.Table) -> pa.Table:
 def _scored(docs: pa.Table, costs: pa.Table) -> pa.Table:
     """The cost of each text of a block, from the costs of the block's n-grams."""
     context, sign, cost = (costs[c].to_numpy() for c in ("context", "sign", "cost"))
+    cost = cost.astype(np.float64)
     known = np.unique(context)
     codes = (np.searchsorted(known, context) << BITS) | sign
     order = np.argsort(codes)
@@ -126,7 +127,7 @@ def ngram_costs(ngrams: DataFrame) -> DataFrame:
         p = F.when(total > 0, (n - off + F.col("left") * rest) / total).otherwise(rest)
         seen = workspace.write_table(rows.select("context", "sign", p.alias("p")), "ngram_probabilities")
         below = seen.select(F.col("context").alias("shorter"), "sign", F.col("p").alias("p_shorter"))
-    return seen.select("context", "sign", (-F.log("p")).alias("cost"))
+    return seen.select("context", "sign", (-F.log("p")).cast("float").alias("cost"))  # half the size to shuffle
 
 
 def document_costs(docs: DataFrame, trusted: DataFrame) -> DataFrame:
