@@ -15,9 +15,17 @@ exactly by cross-multiplying in decimal(38, 0); ties go to the lowest
 cluster number. A seed is a cluster with m = 1, so the same step serves the
 first assignment and every later round.
 
-Per round, the entity-by-centroid overlap is an equi-join on the feature and
-a grouped sum; the per-cluster summary (k rows) travels as a literal array.
-Whether the centroid table is broadcast or shuffled is left to adaptive execution.
+The entity-by-centroid overlap is an equi-join on the feature and a grouped
+sum; the per-cluster summary (k rows) travels as a literal array. Whether the
+centroid table is broadcast or shuffled is left to adaptive execution.
+
+``kmeans`` is for short lists of entities with any number of features. It reads
+the incidence table once, for the distances d between all entities. For a
+cluster C of m members, those also give the distances to its mean::
+
+    distance^2 = (2 m sum_{c in C} d(A, c) - sum_{b, c in C} d(b, c)) / 2 m^2
+
+so its rounds don't touch the features again.
 """
 
 from __future__ import annotations
@@ -83,23 +91,27 @@ def _pairs_of(arr: Column) -> Column:
     )
 
 
-def pair_distances(incidence: DataFrame, entity: str = ENTITY, feature: str = FEATURE) -> DataFrame:
+def pair_distances(incidence: DataFrame, entity: str = ENTITY, feature: str = FEATURE,
+                   entities: DataFrame | None = None) -> DataFrame:
     """``entity_a, entity_b, distance, shared`` for every unordered pair of entities.
 
+    ``entities`` (entity, n) names them if some have no feature.
+
     shared counts features held by both: every feature lists its entities
     (bounded by the number of entities), emits their pairs locally, and the
     pair counts are partially aggregated before the shuffle. The list of
     all pairs comes from the entity list itself, so pairs sharing nothing are
     kept.
     """
-    sizes = incidence.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    if entities is None:
+        entities = incidence.groupBy(entity).agg(F.count(F.lit(1)).alias("n"))
     holders = incidence.groupBy(feature).agg(F.array_sort(F.collect_list(entity)).alias("_es"))
     shared = (
         holders.select(F.explode(_pairs_of(F.col("_es"))).alias("_p"))
         .groupBy(F.col("_p.a").alias("entity_a"), F.col("_p.b").alias("entity_b"))
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    every = sizes.agg(F.array_sort(F.collect_list(F.struct(F.col(entity).alias("e"), F.col("_n").alias("n")))).alias("_l"))
+    every = entities.agg(F.array_sort(F.collect_list(F.struct(F.col(entity).alias("e"), "n"))).alias("_l"))
     pairs = every.select(F.explode(_pairs_of(F.col("_l"))).alias("_p")).select(
         F.col("_p.a.e").alias("entity_a"), F.col("_p.b.e").alias("entity_b"),
         F.col("_p.a.n").alias("_na"), F.col("_p.b.n").alias("_nb"),
@@ -147,29 +159,16 @@ def seed_entities(entities: DataFrame, k: int, seed: int, entity: str = ENTITY)
 
 @dataclass
 class Centroids:
-    """Per-cluster feature hit counts, the k-row summary (cluster, m, sumsq) and
-    the statistics of the assignment they summarise (cost, changed, live clusters)."""
+    """Per-cluster feature hit counts and the k-row summary (cluster, m, sumsq)."""
 
     hits: DataFrame
     summary: list[tuple[int, int, int]]
-    stats: tuple[float, int, int] = (0.0, 0, 0)
 
 
 def centroids_from(assignment: DataFrame, incidence: DataFrame, entity: str = ENTITY,
                    feature: str = FEATURE) -> Centroids:
-    """Centroids of an assignment ``entity, cluster[, distance, prev]``: hits per (cluster, feature) and sizes.
-
-    Only non-empty clusters appear, so a cluster that lost all members is
-    gone for good. When the assignment carries its distances and previous
-    clusters, the same aggregation yields the round's cost and changes.
-    """
-    cols = set(assignment.columns)
-    aggs = [F.count(F.lit(1)).alias("m")]
-    if "distance" in cols:
-        aggs.append(F.sum("distance").alias("cost"))
-    if "prev" in cols:
-        aggs.append(F.count_if(F.col("prev").isNull() | (F.col("prev") != F.col("cluster"))).alias("changed"))
-    members = assignment.groupBy("cluster").agg(*aggs)
+    """Centroids of an assignment ``entity, cluster``: hits per (cluster, feature) and sizes of the non-empty clusters."""
+    members = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"))
     hits = assignment.select(entity, "cluster").join(incidence, entity).groupBy("cluster", feature).agg(
         F.count(F.lit(1)).alias("hits")
     )
@@ -178,10 +177,7 @@ def centroids_from(assignment: DataFrame, incidence: DataFrame, entity: str = EN
         F.sum(F.col("hits").cast(EXACT) * F.col("hits").cast(EXACT)).alias("sumsq")
     )
     rows = members.join(sq, "cluster", "left").orderBy("cluster").collect()
-    summary = [(int(r.cluster), int(r.m), int(r.sumsq or 0)) for r in rows]
-    cost = float(sum((r.cost or 0.0) for r in rows)) if "distance" in cols else 0.0
-    changed = int(sum(r.changed for r in rows)) if "prev" in cols else 0
-    return Centroids(hits, summary, (cost, changed, len(rows)))
+    return Centroids(hits, [(int(r.cluster), int(r.m), int(r.sumsq or 0)) for r in rows])
 
 
 def _summary_array(c: Centroids) -> Column:
@@ -203,6 +199,15 @@ def _overlaps(incidence: DataFrame, c: Centroids, entity: str, feature: str) ->
     return incidence.join(hits, feature).groupBy(entity, "cluster").agg(F.sum("hits").alias("dot"))
 
 
+def _closest(cands: Column) -> Column:
+    """The first of the (cluster, num, den) in an array whose num / den is smallest, compared exactly."""
+    return F.aggregate(
+        cands,
+        F.element_at(cands, 1),
+        lambda acc, x: F.when(x["num"] * acc["den"] < acc["num"] * x["den"], x).otherwise(acc),
+    )
+
+
 def assign(entities: DataFrame, incidence: DataFrame, c: Centroids, entity: str = ENTITY,
            feature: str = FEATURE) -> DataFrame:
     """``entity, cluster, distance``: every entity to its nearest centroid (exact, ties to lowest).
@@ -222,32 +227,12 @@ def assign(entities: DataFrame, incidence: DataFrame, c: Centroids, entity: str
         num = s["m"] * s["m"] * n - F.lit(2).cast(EXACT) * s["m"] * dot + s["sumsq"]
         return F.struct(s["cluster"].alias("cluster"), num.alias("num"), (s["m"] * s["m"]).alias("den"))
 
-    cands = F.transform(summary, candidate)
-    best = F.aggregate(
-        cands,
-        F.element_at(cands, 1),
-        lambda acc, x: F.when(x["num"] * acc["den"] < acc["num"] * x["den"], x).otherwise(acc),
-    )
-    out = rows.select(entity, best.alias("_b"))
-    return out.select(
-        entity,
-        F.col("_b.cluster").alias("cluster"),
-        (F.col("_b.num").cast("double") / F.col("_b.den").cast("double")).alias("distance"),
-    )
+    return _with_distance(rows.select(entity, _closest(F.transform(summary, candidate)).alias("_b")).select(entity, "_b.*"))
 
 
-def own_distances(entities: DataFrame, incidence: DataFrame, assignment: DataFrame, c: Centroids,
-                  entity: str = ENTITY, feature: str = FEATURE) -> DataFrame:
-    """``entity, cluster, distance`` to the centroid of the entity's own cluster."""
-    own = assignment.select(entity, "cluster")
-    hits = c.hits.select("cluster", feature, "hits")
-    dots = incidence.join(own, entity).join(hits, ["cluster", feature]).groupBy(entity).agg(F.sum("hits").alias("dot"))
-    summ = {cl: (m, sq) for cl, m, sq in c.summary}
-    m = F.coalesce(*[F.when(F.col("cluster") == cl, F.lit(v[0])) for cl, v in summ.items()]).cast(EXACT)
-    sq = F.coalesce(*[F.when(F.col("cluster") == cl, F.lit(str(v[1]))) for cl, v in summ.items()]).cast(EXACT)
-    rows = entities.join(own, entity).join(dots, entity, "left")
-    num = m * m * F.col("n").cast(EXACT) - F.lit(2).cast(EXACT) * m * F.coalesce("dot", F.lit(0)).cast(EXACT) + sq
-    return rows.select(entity, "cluster", (num.cast("double") / (m * m).cast("double")).alias("distance"))
+def _with_distance(rows: DataFrame) -> DataFrame:
+    """``rows`` with num and den replaced by their quotient."""
+    return rows.withColumn("distance", F.col("num").cast("double") / F.col("den").cast("double")).drop("num", "den")
 
 
 @dataclass
@@ -299,57 +284,77 @@ def seed_centroids(seeds: DataFrame, incidence: DataFrame, entity: str = ENTITY,
     return centroids_from(seeds.select(entity, "cluster"), incidence, entity, feature)
 
 
+def _to_means(pairs: DataFrame, clusters: DataFrame, entity: str) -> DataFrame:
+    """``entity, cluster, num, den``: the squared distance num / den of every entity to every cluster's mean."""
+    members = clusters.select(F.col(entity).alias("_other"), "cluster")
+    sums = pairs.join(members, "_other").groupBy(entity, "cluster").agg(
+        F.sum("distance").cast(EXACT).alias("total"), F.count(F.lit(1)).cast(EXACT).alias("m")
+    )
+    within = sums.join(clusters.select(entity, "cluster"), [entity, "cluster"]).groupBy("cluster").agg(
+        F.sum("total").cast(EXACT).alias("within")
+    )
+    m, two = F.col("m"), F.lit(2).cast(EXACT)
+    return sums.join(within, "cluster").select(
+        entity, "cluster", (two * m * F.col("total") - F.col("within")).cast(EXACT).alias("num"), (two * m * m).cast(EXACT).alias("den")
+    )
+
+
 def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir: str, max_iter: int = 100,
            entity: str = ENTITY, feature: str = FEATURE) -> KMeansResult:
     """Lloyd's algorithm from seed entities until no assignment changes or ``max_iter`` rounds.
 
+    ``entities`` is ``entity, n`` with n = the size of the entity's set. Every
+    pair of them is compared, so their list must be short; ``row_kmeans`` takes
+    long ones.
+
     Round 0 assigns every entity to its nearest seed; round r >= 1 assigns to
     the means of round r - 1's clusters. Each round's assignment is written
     under ``run_dir/round=<r>`` (cutting the lineage of the loop); a rerun
-    with the same ``run_dir`` resumes after the last committed round.
+    with the same ``run_dir`` resumes after the last committed round. The
+    clusters' sorted member lists are written to ``run_dir/members``.
     """
     spark = entities.sparkSession
-    entities = entities.select(entity, "n").persist()
-    incidence = incidence.select(entity, feature).persist()
+    distances = pair_distances(incidence, entity, feature, entities).persist()
+    a, b = F.col("entity_a"), F.col("entity_b")
+    pairs = workspace.checkpoint(
+        distances.select(a.alias(entity), b.alias("_other"), "distance")
+        .unionByName(distances.select(b.alias(entity), a.alias("_other"), "distance"))
+        .unionByName(entities.select(entity, F.col(entity).alias("_other"), F.lit(0).cast("bigint").alias("distance")))
+    )
+    distances.unpersist()
     key_type = entities.schema[entity].dataType.simpleString()
     round_rows = f"{entity} {key_type}, cluster int, distance double, prev int"
     paths: list[str] = []
     stats: list[tuple[int, float, int, int]] = []
-    cents = seed_centroids(seeds, incidence, entity, feature)
-    if not cents.summary:
-        return empty_result(spark, entities.select(entity), entity)
-    r = 0
+    clusters = seeds.select(entity, "cluster")
     converged = False
-    while True:
-        unit = f"{run_dir}/round={r}"
+    while not converged and len(paths) <= max_iter:
+        unit = f"{run_dir}/round={len(paths)}"
         done = workspace.committed_attempt(spark, unit)
         if done is None:
-            out = assign(entities, incidence, cents, entity, feature)
+            found = _to_means(pairs, clusters, entity).groupBy(entity).agg(
+                F.array_sort(F.collect_list(F.struct("cluster", "num", "den"))).alias("_c")
+            )
+            out = _with_distance(found.select(entity, _closest(F.col("_c")).alias("_b")).select(entity, "_b.*"))
             if paths:
-                prev = spark.read.schema(round_rows).parquet(paths[-1]).select(entity, F.col("cluster").alias("prev"))
-                out = out.join(prev, entity, "left")
+                out = out.join(clusters.select(entity, F.col("cluster").alias("prev")), entity)
             else:
                 out = out.withColumn("prev", F.lit(None).cast("int"))
             done = workspace.write_unit(out.select(entity, "cluster", "distance", "prev"), unit)
-        cents.hits.unpersist()
+        clusters = spark.read.schema(round_rows).parquet(done)
+        cost, changed, live = clusters.agg(
+            F.sum("distance"), F.count_if(~F.col("cluster").eqNullSafe(F.col("prev"))), F.count_distinct("cluster")
+        ).first()
+        if not live:
+            return empty_result(spark, entities.select(entity), entity)
+        stats.append((len(paths), cost, changed, live))
+        converged = bool(paths) and changed == 0
         paths.append(done)
-        current = spark.read.schema(round_rows).parquet(done)
-        # The centroids of this round's clusters also give this round's statistics.
-        cents = centroids_from(current, incidence, entity, feature)
-        cost, changed, live = cents.stats
-        stats.append((r, cost, changed, live))
-        if r >= 1 and changed == 0:
-            converged = True
-            break
-        if r >= max_iter:
-            break
-        r += 1
-    if converged:
-        final = current.select(entity, "cluster", "distance")
-    else:
-        final = own_distances(entities, incidence, current, cents, entity, feature)
+    final = clusters.select(entity, "cluster", "distance")
+    if not converged:
+        final = _with_distance(_to_means(pairs, clusters, entity).join(clusters.select(entity, "cluster"), [entity, "cluster"]))
     trace = trace_frame(spark, stats)
-    report_run(spark, run_dir, r, converged, trace)
-    for kept in (cents.hits, incidence, entities):
-        kept.unpersist()
-    return KMeansResult(final, r, converged, trace, paths)
+    result = KMeansResult(final, len(paths) - 1, converged, trace, paths)
+    workspace.write_unit(result.members(entity), f"{run_dir}/members")
+    report_run(spark, run_dir, result.rounds, converged, trace)
+    return result

@@ -111,7 +111,10 @@ def _run_key(spark: SparkSession, folder: str, *settings: int) -> str:
 
 def run_state_kmeans(spark: SparkSession, folder: str, k: int = 10, seed: int = 123,
                      max_iter: int = 100) -> cl.KMeansResult:
-    """Seeded k-means over the allowed territories; rounds are saved and a rerun resumes."""
+    """Seeded k-means over the allowed territories; rounds are saved and a rerun resumes.
+
+    The clusters' sorted member lists are written beside the rounds.
+    """
     inc = workspace.checkpoint(allowed_incidence(spark, folder))
     ents = _entities(inc)
     seeds = cl.seed_entities(ents, k, seed)

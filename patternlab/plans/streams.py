@@ -67,7 +67,7 @@ def ratings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Feed ratings per event day with a two-day watermark, late lines dropped."""
     path = table_path(folder, "rating_lines")
-    return jobs.daily_counts(table_stream(spark, path), _job(spark, "rating_daily_counts", path)).counts
+    return jobs.daily_counts(table_stream(spark, path), _job(spark, "rating_closed_days", path)).counts
 
 
 # SQL stating the same results (DuckDB dialect); validity of lines as in the

@@ -131,50 +131,71 @@ def rating_ingest(base: DataFrame, stream: DataFrame, job_dir: str) -> IngestRes
 
 @dataclass
 class DailyCounts:
-    counts: DataFrame  # day, ratings
+    counts: DataFrame  # day, ratings: all days, once the input has ended
+    closed: DataFrame  # day, ratings: the days that no later input can change
     late: DataFrame  # one row: lines dropped as late
     watermark: DataFrame  # one row: the current watermark in seconds
 
 
+DAY_ROWS = "day date, ratings bigint"
+MARK_ROWS = "batch_id bigint, own bigint, earlier bigint"
+
+
 def daily_counts(stream: DataFrame, job_dir: str, delay_seconds: int = 2 * DAY_SECONDS) -> DailyCounts:
     """Valid feed ratings per UTC event day, dropping lines that arrive after their day closed.
 
     The feed's batches arrive in ascending batch_id. The watermark of batch b
     is the greatest event time among valid lines of earlier batches minus
-    the delay; a line counts when its day ends after that watermark. Any
-    micro-batch may hold several feed batches: the greatest time of every
-    feed batch is kept as state (one row per feed batch), and the watermark
-    of each feed batch comes from a running maximum over that small table.
+    the delay; a line counts when its day ends after that watermark. A
+    micro-batch may hold several feed batches, and a feed batch may go on in the
+    next micro-batch. Lines of an older batch than the newest one seen before
+    count as part of that one.
+
+    Each micro-batch takes over the counts of the days still open. A day is
+    written to the closed ones once, when the watermark passes its end; the
+    others wait. What a micro-batch reads of the past are the open days and one
+    row with the newest feed batch, its greatest time and that of all before it.
     """
     spark = stream.sparkSession
     root = f"{job_dir}/out"
-    maxima_schema = "batch_id bigint, max_ts bigint"
+
+    def newest(name: str, schema: str, before: int | None = None) -> DataFrame:
+        path = newest_unit(spark, root, name, before)
+        return read_paths(spark, [path] if path else [], schema)
 
     def parts(batch: DataFrame, epoch: int) -> dict[str, DataFrame]:
         good, _ = split_rating_lines(batch)
-        good = good.select("batch_id", "ts")
-        mine = good.groupBy("batch_id").agg(F.max("ts").alias("max_ts"))
-        known = read_units(spark, root, "maxima", maxima_schema, before=epoch).unionByName(mine)
-        known = known.groupBy("batch_id").agg(F.max("max_ts").alias("max_ts"))
+        past = newest("marks", MARK_ROWS, epoch)
+        last, _, earlier = past.first() or (None, None, None)
+        # One row for each feed batch and day; lines are not needed beyond this.
+        per_day = good.groupBy(
+            F.greatest("batch_id", F.lit(last).cast("bigint")).alias("batch_id"),
+            F.floor(F.col("ts") / DAY_SECONDS).cast("int").alias("_day"),
+        ).agg(F.count(F.lit(1)).alias("ratings"), F.max("ts").alias("own")).persist()
+        own = per_day.select("batch_id", "own").unionByName(past.select("batch_id", "own"))
         before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        marks = known.select("batch_id", (F.max("max_ts").over(before) - F.lit(delay_seconds)).alias("_wm"))
-        day_end = (F.floor(F.col("ts") / DAY_SECONDS) + 1) * DAY_SECONDS
-        tagged = good.join(F.broadcast(marks), "batch_id").withColumn(
-            "_on_time", F.col("_wm").isNull() | (day_end > F.col("_wm"))
+        marks = own.groupBy("batch_id").agg(F.max("own").alias("own")).withColumn(
+            "earlier", F.greatest(F.max("own").over(before), F.lit(earlier).cast("bigint"))
         )
-        counts = tagged.where("_on_time").groupBy(
-            F.date_from_unix_date(F.floor(F.col("ts") / DAY_SECONDS).cast("int")).alias("day")
-        ).agg(F.count(F.lit(1)).alias("ratings"))
-        late = tagged.agg(F.count_if(~F.col("_on_time")).alias("late"))
-        return {"maxima": mine, "counts": counts, "late": late}
+        newest_mark = marks.agg(F.max(F.struct("batch_id", "own", "earlier")).alias("m")).where("m IS NOT NULL").select("m.*")
+        now = newest_mark.first()
+        day_end = (F.col("_day").cast("bigint") + 1) * DAY_SECONDS
+        tagged = per_day.join(marks.select("batch_id", "earlier"), "batch_id").withColumn(
+            "_late", F.coalesce(day_end <= F.col("earlier") - delay_seconds, F.lit(False))
+        )
+        on_time = tagged.where(~F.col("_late")).select(F.date_from_unix_date("_day").alias("day"), "ratings")
+        days = on_time.unionByName(newest("open", DAY_ROWS, epoch)).groupBy("day").agg(F.sum("ratings").alias("ratings"))
+        # Later lines belong to the newest feed batch or to one after it, so its watermark is the least to come.
+        passed = F.lit(now.earlier if now else None).cast("bigint") - delay_seconds
+        closed = F.coalesce((F.unix_date("day").cast("bigint") + 1) * DAY_SECONDS <= passed, F.lit(False))
+        late = tagged.agg(F.coalesce(F.sum(F.when(F.col("_late"), F.col("ratings"))), F.lit(0)).alias("late"))
+        return {"late": late, "closed": days.where(closed), "open": days.where(~closed), "marks": newest_mark}
 
     run_to_end(_start(stream, job_dir, parts))
-    counts = read_units(spark, root, "counts", "day date, ratings bigint").groupBy("day").agg(
-        F.sum("ratings").alias("ratings")
-    )
+    closed = read_units(spark, root, "closed", DAY_ROWS)
     late = read_units(spark, root, "late", "late bigint").agg(F.coalesce(F.sum("late"), F.lit(0)).alias("late"))
-    wm = read_units(spark, root, "maxima", maxima_schema).agg((F.max("max_ts") - F.lit(delay_seconds)).alias("watermark"))
-    return DailyCounts(counts, late, wm)
+    wm = newest("marks", MARK_ROWS).agg((F.max(F.greatest("own", "earlier")) - F.lit(delay_seconds)).alias("watermark"))
+    return DailyCounts(closed.unionByName(newest("open", DAY_ROWS)), closed, late, wm)
 
 
 def daily_counts_windowed(stream: DataFrame, job_dir: str, delay: str = "2 days") -> DataFrame:

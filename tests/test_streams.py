@@ -141,6 +141,25 @@ def test_daily_counts_match_per_batch_processing(spark, sf, scratch_dir):
     assert {(r.day.toordinal() - 719163): r.ratings for r in single.collect()} == counts
 
 
+def test_days_are_written_once_when_the_watermark_passes_them(spark, scratch_dir):
+    # Made-up feed: day, feed batch. Batch 3 goes on in the third file; its first line must not close day 1 for the rest.
+    files = [[(0, 1), (1, 1), (1, 2)], [(3, 2), (0, 3), (1, 3), (9, 3)], [(1, 3), (2, 3)], [(2, 4), (9, 4), (8, 5)]]
+    landing, job = os.path.join(scratch_dir, "feed"), workspace.fresh_dir(spark, "test_closed")
+    closed = []
+    for i in range(len(files)):
+        lines = [(f"1::2::3.5::{day * 86400 + 5}", b) for day, b in files[i]] + [("no rating", 9)]
+        feed = spark.createDataFrame(lines, "line string, batch_id long")
+        feed.coalesce(1).write.mode("append").parquet(landing)
+        res = jobs.daily_counts(table_stream(spark, landing, feed.schema, 1), job)
+        seen = [(day * 86400 + 5, b) for f in files[: i + 1] for day, b in f]
+        counts, late = brute_daily_counts([(b, ts) for ts, b in seen], 172800)
+        assert {r.day.toordinal() - 719163: r.ratings for r in res.counts.collect()} == counts
+        assert res.late.first().late == late
+        closed.append({r.day.toordinal() - 719163: r.ratings for r in res.closed.collect()})
+        assert len(closed[-1]) == res.closed.count()
+    assert closed == [{}, {0: 1}, {0: 1}, {0: 1, 1: 4, 2: 1, 3: 1}]
+
+
 def test_windowed_daily_counts_with_one_file_per_feed_batch(spark, sf, scratch_dir):
     # the first 60 feed batches (some lines arrive late), landed one file per batch in batch order
     feed = spark.read.parquet(f"{sf}/rating_lines.parquet")
