@@ -15,7 +15,7 @@ from patternlab.operators import factorization as fz
 from patternlab.operators import ratings as rt
 from patternlab.operators import recommendations as rec
 from patternlab.operators import sketches
-from patternlab.sources.rating_lines import split_rating_lines, with_parsed_rating
+from patternlab.sources.rating_lines import with_parsed_rating
 from patternlab.sources.tables import read_table
 
 SEED = 123
@@ -124,6 +124,33 @@ def biased_als_rmse(spark: SparkSession, folder: str, seed: int = SEED, rank: in
     return rt.rmse(full)
 
 
+GRID = [(rank, reg) for rank in (10, 70) for reg in (0.01, 0.1, 0.3)]
+
+
+def als_tuning(spark: SparkSession, folder: str, seed: int = SEED, grid: list[tuple[int, float]] = GRID) -> DataFrame:
+    """Choose the factor model's rank and regularisation, and score the choice on the test set.
+
+    About a fifth of the training ratings is held out by the next seed's split.
+    The setting with the smallest error over them is chosen (ties: the smaller
+    rank, then regularisation) and fitted again to all training ratings. The
+    test set has no part in the choice.
+    """
+    s = _split_checkpointed(spark, folder, seed)
+    inner = rt.with_split(rt.training(s), seed + 1)
+    settings = [fz.AlsSettings(rank=rank, reg_param=reg, seed=seed) for rank, reg in sorted(grid)]
+    found = fz.validate_settings(rt.training(inner), rt.testing(inner), settings)
+    best = min(range(len(settings)), key=lambda i: (found[i][0] is None, found[i][0] or 0.0, i))
+    model = fz.fit_factors(rt.training(s), "rating", settings[best])
+    test_error = rt.rmse(fz.predict(model, rt.testing(s))).first().rmse
+    rows = [
+        (c.rank, c.reg_param, scored, error, i == best, test_error if i == best else None)
+        for i, (c, (error, scored)) in enumerate(zip(settings, found))
+    ]
+    return spark.createDataFrame(
+        rows, "rank int, regularisation double, validated long, valid_rmse double, chosen boolean, test_rmse double"
+    )
+
+
 def _recommended(train: DataFrame, n: int, settings: fz.AlsSettings) -> DataFrame:
     """Each user's best unrated movies by factors of the interactions plus the means."""
     inter = workspace.checkpoint(rt.interactions(train))
@@ -174,20 +201,22 @@ def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the rating feed; quarantine bad lines; write parsed rows partitioned by batch_id."""
+    """Parse the rating feed; quarantine bad lines; write parsed rows partitioned by batch_id.
+
+    The feed is parsed once, into a table that keeps each line with its fields;
+    the quarantine, the partitioned table and the result are read from it.
+    """
     feed = read_table(spark, folder, "rating_lines")
-    parsed, bad = split_rating_lines(feed)
-    parsed = parsed.select("user_id", "movie_id", "rating", "ts", "batch_id", "arrived_at")
+    tagged = workspace.write_table(with_parsed_rating(feed), "parsed_feed")
+    parsed = tagged.where("valid").select("user_id", "movie_id", "rating", "ts", "batch_id", "arrived_at")
     base = workspace.fresh_dir(spark, "rating_lines")
-    bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
+    tagged.where("NOT valid").select(*feed.columns).write.mode("errorifexists").parquet(f"{base}/quarantine")
     # Range partitioning gives each task a run of consecutive batches (few
     # files per batch folder); the hash as second key splits a heavy batch
     # across tasks instead of leaving it to one.
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = parsed.repartitionByRange(n, "batch_id", F.xxhash64("user_id", "movie_id", "ts"))
     spread.write.mode("errorifexists").partitionBy("batch_id").parquet(f"{base}/parsed")
-    # Parsing is deterministic, so the result is the parse itself; reading the
-    # daily partitions back would only add a listing of every batch folder.
     return parsed
 
 

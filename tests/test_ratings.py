@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import pytest
@@ -104,6 +105,34 @@ def test_als_scores_exactly_the_warm_test_rows_and_uses_dot_products(spark):
     assert ALSModel.load(f"{fm.path}/model").rank == 4
 
 
+def test_tuning_chooses_by_held_out_ratings_and_scores_the_choice(spark, scratch_dir):
+    # Made-up ratings; the last users have one rating each, so some held-out rows can't be scored.
+    rows = [(u, m, float((u * 7 + m * 3) % 5 + 1), 1) for u in range(40) for m in range(15)]
+    rows += [(u, u % 15, 2.0, 1) for u in range(100, 160)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    ratings.write.parquet(f"{scratch_dir}/movie_ratings.parquet")
+    got = rp.als_tuning(spark, scratch_dir, grid=[(4, 0.3), (2, 0.05), (4, 0.05)]).collect()
+    assert [(r.rank, r.regularisation) for r in got] == [(2, 0.05), (4, 0.05), (4, 0.3)]
+
+    def part(seed, pair):
+        return int(hashlib.md5(f"{seed}:{pair[0]}:{pair[1]}".encode()).hexdigest()[:8], 16) % 10000 < 8000
+
+    pairs = [r[:2] for r in rows]
+    train = [p for p in pairs if part(123, p)]
+    fitting, held_out = [p for p in train if part(124, p)], [p for p in train if not part(124, p)]
+    users, movies = ({p[k] for p in fitting} for k in (0, 1))
+    warm = [p for p in held_out if p[0] in users and p[1] in movies]
+    assert {r.validated for r in got} == {len(warm)} and len(warm) < len(held_out)
+
+    chosen = [r for r in got if r.chosen]
+    assert len(chosen) == 1 and chosen[0].valid_rmse == min(r.valid_rmse for r in got)
+    assert all((r.test_rmse is None) != r.chosen for r in got)
+    split = rp.split(spark, scratch_dir)
+    settings = fz.AlsSettings(rank=chosen[0].rank, reg_param=chosen[0].regularisation)
+    again = rt.rmse(fz.predict(fz.fit_factors(rt.training(split), "rating", settings), rt.testing(split))).first()
+    assert math.isclose(again.rmse, chosen[0].test_rmse, rel_tol=0.1)
+
+
 def test_rmse_matches_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
 
