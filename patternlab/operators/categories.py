@@ -12,7 +12,7 @@ not a skewed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -173,3 +173,25 @@ def presence_history(records: DataFrame, entity: str, period: str, record: str)
         entity, "records", F.size("_seen").cast("bigint").alias("periods"), F.array_min("_seen").alias("first"), last.alias("last"),
         F.greatest(F.array_max(gaps), records.agg(F.max(period)).scalar() - last).alias("longest_gap"),
     )
+
+
+def preferred_spellings(records: DataFrame, category: str) -> DataFrame:
+    """``category, preferred, records, all_records``: the most used spelling of the same name, for every spelling.
+
+    Spellings that differ only in case or outer blanks are one name, whose
+    records are ``all_records``. Ties go to the smallest spelling. Records are
+    counted by spelling first, so that the windows see each spelling once.
+    """
+    counted = records.where(F.trim(category) != "").groupBy(category).agg(F.count(F.lit(1)).alias("records"))
+    name = Window.partitionBy(F.lower(F.trim(category)))
+    most = F.first(category).over(name.orderBy(F.col("records").desc(), category))
+    return counted.select(category, most.alias("preferred"), "records", F.sum("records").over(name).alias("all_records"))
+
+
+def latest_known(records: DataFrame, entity: str, order: list[str], known: dict[str, Column]) -> DataFrame:
+    """``entity`` with the latest value of each column of ``known`` that isn't null, each from a record of its own.
+
+    ``order`` tells which of an entity's records is later; nulls come first.
+    """
+    latest = [F.max(F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))).alias(name) for name, value in known.items()]
+    return records.groupBy(entity).agg(*latest).select(entity, *[F.col(f"{name}._value").alias(name) for name in known])

@@ -177,3 +177,15 @@ def feed_changes(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     )
     lines = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("invalid"))
     return lines.join(changes, "batch_id", "left").na.fill(0, ["inserted", "replaced"])
+
+
+def rating_periods(ratings: DataFrame) -> DataFrame:
+    """``user_id, movie_id, ts, valid_to, rating``: each rating with the time from which the user's next one holds.
+
+    Of ratings with the same time the greatest counts. The last one has no end.
+    Repeated and late rows don't matter, so merged feeds give the same periods
+    in any order.
+    """
+    told = ratings.groupBy(*KEY, TS).agg(F.max(RATING).alias(RATING))
+    following = F.lead(TS).over(Window.partitionBy(*KEY).orderBy(TS))
+    return told.select(*KEY, TS, following.alias("valid_to"), RATING)

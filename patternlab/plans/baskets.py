@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patternlab import workspace
 from patternlab.functions import report_text
 from patternlab.operators import baskets as bk
-from patternlab.sources.plant_lines import baskets_for_mining, parse_plant_lines
+from patternlab.sources.plant_lines import baskets_for_mining, parse_plant_lines, plant_catalogue
 from patternlab.sources.tables import read_table
 
 SUPPORT = 0.1
@@ -37,6 +37,23 @@ def load_plant_lines(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.write_table(plant_baskets(spark, folder), "plant_baskets")
 
 
+def catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per plant with all its allowed territories, unknown codes kept apart, written as a table."""
+    plants = plant_catalogue(read_table(spark, folder, "plant_lines"), read_table(spark, folder, "territories"))
+    return workspace.write_table(plants, "plant_catalogue")
+
+
+CATALOGUE_SQL = """
+WITH l AS (
+  SELECT list_transform(string_split(line, ','), lambda x: lower(trim(x, ' ' || chr(9) || chr(13) || chr(10)))) AS p FROM plant_lines),
+plants AS (SELECT p[1] AS name, count(*) AS lines FROM l WHERE p[1] <> '' GROUP BY 1),
+held AS (SELECT DISTINCT name, code FROM (SELECT p[1] AS name, unnest(p[2:]) AS code FROM l) WHERE code <> '')
+SELECT name, coalesce(list(code ORDER BY ordinal) FILTER (WHERE ordinal IS NOT NULL), []) AS territories,
+       coalesce(list(code ORDER BY code) FILTER (WHERE ordinal IS NULL AND code IS NOT NULL), []) AS unlisted, any_value(lines) AS lines
+FROM plants LEFT JOIN held USING (name) LEFT JOIN (SELECT code, ordinal FROM territories) USING (code) GROUP BY name
+"""
+
+
 def basket_head(spark: SparkSession, folder: str, n: int = 11) -> DataFrame:
     """The first n baskets by id, also written as 'id,name,[items]' lines."""
     out = plant_baskets(spark, folder).orderBy("basket_id").limit(n)

@@ -15,7 +15,7 @@ from patternlab.operators import factorization as fz
 from patternlab.operators import ratings as rt
 from patternlab.operators import recommendations as rec
 from patternlab.operators import sketches
-from patternlab.sources.rating_lines import with_parsed_rating
+from patternlab.sources.rating_lines import split_rating_lines, with_parsed_rating
 from patternlab.sources.tables import read_table
 
 SEED = 123
@@ -200,6 +200,17 @@ def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating of the table and the feed with the period in which it held, written as a table.
+
+    A model of any date can be trained on the ratings with ts <= date < valid_to.
+    """
+    fed, _ = split_rating_lines(read_table(spark, folder, "rating_lines"))
+    columns = ["user_id", "movie_id", "rating", "ts"]
+    told = read_table(spark, folder, "movie_ratings").select(columns).unionByName(fed.select(columns))
+    return workspace.write_table(rt.rating_periods(told), "rating_history")
+
+
 def load_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the rating feed; quarantine bad lines; write parsed rows partitioned by batch_id.
 
@@ -309,6 +320,13 @@ SELECT user_id, movie_id, rating, ts FROM (
 WHERE rn = 1
 """
 
+HISTORY_SQL = VALID_LINES_SQL + """
+SELECT user_id, movie_id, ts, lead(ts) OVER (PARTITION BY user_id, movie_id ORDER BY ts) AS valid_to, rating
+FROM (SELECT user_id, movie_id, ts, max(rating) AS rating
+      FROM (SELECT user_id, movie_id, ts, rating FROM movie_ratings UNION ALL SELECT user_id, movie_id, ts, rating FROM valid)
+      GROUP BY ALL)
+"""
+
 STREAM_ITEM_MEANS_SQL = VALID_LINES_SQL + """
 SELECT movie_id, count(*) AS ratings, avg(rating) AS mean FROM valid GROUP BY movie_id
 """

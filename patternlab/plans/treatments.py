@@ -202,3 +202,60 @@ records AS (SELECT tree_id, count(DISTINCT record_id) AS treatments FROM tree_tr
 SELECT tree_id, any_value(treatments) AS treatments, count(*) AS years, min(yr) AS first_yr, max(yr) AS last_yr, max(gap) AS longest_gap
 FROM gaps JOIN records USING (tree_id) GROUP BY tree_id
 """
+
+
+def park_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The preferred spelling of every spelling of a park name, so that counts of the same park can be merged."""
+    return cat.preferred_spellings(_records(spark, folder), PARK).withColumnRenamed("all_records", "park_records")
+
+
+PARK_SPELLINGS_SQL = """
+WITH spellings AS (
+  SELECT park_name, lower(trim(park_name, ' ')) AS park, count(*) AS records
+  FROM tree_treatments WHERE trim(park_name, ' ') <> '' GROUP BY ALL)
+SELECT park_name, first_value(park_name) OVER (PARTITION BY park ORDER BY records DESC, park_name) AS preferred,
+       records, sum(records) OVER (PARTITION BY park) AS park_records
+FROM spellings
+"""
+
+UNMEASURED_CM = 999  # entered where a trunk was not measured
+
+
+def tree_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every treated tree with the latest known value of each attribute, written as a table.
+
+    Blank text, diameters that can't be and positions with one coordinate
+    aren't known. Parks have their preferred spelling.
+    """
+    records = _records(spark, folder)
+    text = {c: F.when(F.trim(c) != "", F.col(c)) for c in ("borough", "street", PARK, "species")}
+    measured = (F.col("dbh_cm") > 0) & (F.col("dbh_cm") < UNMEASURED_CM)
+    located = F.nanvl("latitude", F.lit(None)).isNotNull() & F.nanvl("longitude", F.lit(None)).isNotNull()
+    known = {
+        **text,
+        "dbh_cm": F.when(measured, F.col("dbh_cm")),
+        "position": F.when(located, F.struct("latitude", "longitude")),
+        "last_yr": F.col(YEAR),
+    }
+    trees = cat.latest_known(records, "tree_id", [YEAR, "treated_at", "record_id"], known)
+    spellings = cat.preferred_spellings(records, PARK).select(PARK, "preferred")
+    register = trees.join(spellings, PARK, "left").select(
+        "tree_id", "borough", "street", F.col("preferred").alias(PARK), "species", "dbh_cm", "position.*", "last_yr"
+    )
+    return workspace.write_table(register, "tree_register")
+
+
+TREE_REGISTER_SQL = PARK_SPELLINGS_SQL.replace("SELECT park_name, first_value", ", preferred AS (SELECT park_name, first_value") + """),
+r AS (SELECT *, {'yr': yr, 'at': coalesce(epoch_us(treated_at), -9000000000000000000), 'id': record_id} AS o FROM tree_treatments),
+trees AS (
+  SELECT tree_id, max(yr) AS last_yr,
+    max({'o': o, 'v': borough}) FILTER (WHERE trim(borough, ' ') <> '') AS borough,
+    max({'o': o, 'v': street}) FILTER (WHERE trim(street, ' ') <> '') AS street,
+    max({'o': o, 'v': park_name}) FILTER (WHERE trim(park_name, ' ') <> '') AS park,
+    max({'o': o, 'v': species}) FILTER (WHERE trim(species, ' ') <> '') AS species,
+    max({'o': o, 'v': dbh_cm}) FILTER (WHERE dbh_cm > 0 AND dbh_cm < 999) AS dbh,
+    max({'o': o, 'v': latitude, 'w': longitude}) FILTER (WHERE NOT isnan(latitude) AND NOT isnan(longitude)) AS place
+  FROM r GROUP BY tree_id)
+SELECT tree_id, borough.v, street.v, preferred, species.v, dbh.v, place.v, place.w, last_yr
+FROM trees LEFT JOIN preferred ON park_name = park.v
+"""

@@ -31,6 +31,27 @@ def baskets_for_mining(baskets: DataFrame) -> DataFrame:
     return baskets.select("basket_id", "name", mining_items(F.col("items")).alias("items"))
 
 
+def plant_catalogue(lines: DataFrame, codes: DataFrame, line_col: str = "line") -> DataFrame:
+    """``name, territories, unlisted, lines``: one row per plant name, whatever its case and outer blanks.
+
+    ``codes`` (code, ordinal) lists the allowed territories and their order;
+    other fields are kept apart. Lines without a name are left out. Codes are
+    counted by plant before they are gathered, so a plant with very many lines
+    stays small.
+    """
+    fields = F.transform(F.split(line_col, ","), lambda x: F.lower(F.btrim(x, F.lit(" \t\r\n"))))
+    named = lines.select(fields.alias("_f")).select(F.get("_f", F.lit(0)).alias("name"), "_f").where("name <> ''")
+    # The null stands for the line itself.
+    held = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.filter(F.slice("_f", 2, F.size("_f")), lambda x: x != "")))
+    counted = named.select("name", F.explode(held).alias("code")).groupBy("name", "code").agg(F.count(F.lit(1)).alias("_n"))
+    ordinal, code = F.col("ordinal"), F.col("code")
+    return counted.join(codes.select("code", "ordinal"), "code", "left").groupBy("name").agg(
+        F.transform(F.array_sort(F.collect_list(F.when(ordinal.isNotNull(), F.struct(ordinal, code)))), lambda x: x["code"]).alias("territories"),
+        F.array_sort(F.collect_list(F.when(ordinal.isNull(), code))).alias("unlisted"),
+        F.sum(F.when(code.isNull(), F.col("_n"))).alias("lines"),
+    )
+
+
 def read_plant_text(spark, path: str) -> DataFrame:
     """Read plant list text files, numbering lines by their position in the files.
 
