@@ -206,9 +206,12 @@ def test_identical_seeds_share_a_cluster_and_k_above_entities(spark):
     inc = spark.createDataFrame(rows, "entity string, feature string")
     ents = inc.groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
     seeds = spark.createDataFrame([(0, "b"), (1, "c"), (2, "a")], "cluster int, entity string")
-    res = cl.kmeans(ents, inc, seeds, workspace.fresh_dir(spark, "t_same"), max_iter=5)
+    run_dir = workspace.fresh_dir(spark, "t_same")
+    res = cl.kmeans(ents, inc, seeds, run_dir, max_iter=5)
     got = {r.entity: r.cluster for r in res.assignment.collect()}
     assert got == {"a": 2, "b": 0, "c": 0}
+    members = spark.read.parquet(workspace.committed_attempt(spark, f"{run_dir}/members"))
+    assert sorted(rows_of(members)) == [(0, 2, ("b", "c")), (2, 1, ("a",))]
     assert cl.seed_entities(ents, 10, 1).count() == 3
 
 
