@@ -147,14 +147,17 @@ def write_unit(df: DataFrame, unit: str, partition_by: list[str] | None = None)
     return target
 
 
-def write_table(df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new table folder of ``job`` and return the table read back."""
+def write_table(df: DataFrame, job: str, partition_by: list[str] | None = None, codec: str | None = None) -> DataFrame:
+    """Write ``df`` as a new table folder of ``job`` and return the table read back.
+
+    ``codec`` is the Parquet compression, the session's own by default.
+    """
     spark = df.sparkSession
     target = fresh_dir(spark, job)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(target, compression=codec)
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
