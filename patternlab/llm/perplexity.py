@@ -14,10 +14,16 @@ text has is moved once for each block, not for each text.
 A document is kept if its perplexity lies between a low and a high quantile of
 the trusted documents of its language: junk is hard to predict, endless
 repetition too easy. Short texts are drawn towards the mean by ``PRIOR`` signs.
+The high one comes from one in ``CHECKED`` trusted documents, which the model
+doesn't learn from: texts that it has seen are easier to predict than new ones.
+A language with few trusted documents says little about its outermost texts, so
+its bounds are drawn towards the spread that is usual around a language's
+median, as if ``FEW`` more documents had shown that.
 
 Null and empty texts have no perplexity and aren't kept. A null language is one
 of its own. Languages without trusted text use the quantiles of all; without
-any trusted text, every document that has text is kept.
+any, every document that has text is kept. Rows that repeat an id are scored
+one by one.
 """
 
 from __future__ import annotations
@@ -36,7 +42,10 @@ BITS = 21  # of a code point
 ORDER = 4
 BLOCK = 8_000_000
 PRIOR = 60
-QUANTILES = (0.002, 0.998)
+LOW, HIGH = 0.002, 0.99
+CHECKED = 5
+FEW = 50
+CODEC = "zstd"  # n-gram tables are most of what a run writes
 _SIGN = (1 << BITS) - 1
 
 
@@ -110,7 +119,7 @@ def ngram_costs(ngrams: DataFrame) -> DataFrame:
 
     N-grams with a count of 0 have a cost too, by the shorter ones.
     """
-    counts = [workspace.write_table(ngrams.groupBy("context", "sign").agg(F.sum("n").alias("n")), "ngrams")]
+    counts = [workspace.write_table(ngrams.groupBy("context", "sign").agg(F.sum("n").alias("n")), "ngrams", codec=CODEC)]
     for order in range(ORDER - 1, 0, -1):  # shorter ones count the signs they follow
         counts.insert(0, counts[0].groupBy(_last(order - 1).alias("context"), "sign").agg(F.count_if(F.col("n") > 0).alias("n")))
 
@@ -125,7 +134,7 @@ def ngram_costs(ngrams: DataFrame) -> DataFrame:
             rows = rows.withColumn("shorter", _last(order - 2)).join(below, ["shorter", "sign"])
             rest = F.col("p_shorter")
         p = F.when(total > 0, (n - off + F.col("left") * rest) / total).otherwise(rest)
-        seen = workspace.write_table(rows.select("context", "sign", p.alias("p")), "ngram_probabilities")
+        seen = workspace.write_table(rows.select("context", "sign", p.alias("p")), "ngram_probabilities", codec=CODEC)
         below = seen.select(F.col("context").alias("shorter"), "sign", F.col("p").alias("p_shorter"))
     return seen.select("context", "sign", (-F.log("p")).cast("float").alias("cost"))  # half the size to shuffle
 
@@ -140,25 +149,45 @@ def document_costs(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     )
     blocks = texts.groupBy("block")
     counted = blocks.cogroup(trusted.select(spread("id"), "id").groupBy("block")).applyInArrow(_counted, "block long, context long, sign int, n long")
-    ngrams = workspace.write_table(counted, "block_ngrams")
+    ngrams = workspace.write_table(counted, "block_ngrams", codec=CODEC)
     # N-grams grow with the documents, so they are never broadcast, however few there are.
     costs = ngrams.drop("n").join(ngram_costs(ngrams).hint("merge"), ["context", "sign"])
     kind = T.StructType([*texts.select("id", "lang", "length").schema.fields, T.StructField("cost", T.DoubleType())])
     return workspace.write_table(blocks.cogroup(costs.groupBy("block")).applyInArrow(_scored, kind), "document_costs")
 
 
+def _bounds(trusted: DataFrame) -> tuple[DataFrame, list[float]]:
+    """``_lang, _low, _high`` for each language of trusted ``lang, score, new``, and the bounds of all.
+
+    Only ``new`` texts show how hard to predict a good text can be; those that
+    the model learned from show how easy.
+    """
+    quantile = lambda score, share: F.percentile_approx(score, share, 10_000)
+    new = F.when(F.col("new"), F.col("score"))
+    both = lambda middle, new_middle: (quantile(F.col("score") - middle, LOW).alias("low"), quantile(new - new_middle, HIGH).alias("high"))
+    own = trusted.groupBy(F.col("lang").alias("_lang")).agg(
+        *both(F.lit(0), F.lit(0)), quantile("score", 0.5).alias("middle"), quantile(new, 0.5).alias("new_middle"),
+        F.count(F.lit(1)).alias("n"), F.count(new).alias("new_n"),
+    )
+    overall = trusted.agg(*both(F.lit(0), F.lit(0))).first()
+    usual = trusted.join(own.select("_lang", "middle", "new_middle"), F.col("lang").eqNullSafe(F.col("_lang")))
+    usual = usual.agg(*both(F.col("middle"), F.col("new_middle"))).first()
+    drawn = lambda n, bound, middle, around: (F.col(n) * F.col(bound) + FEW * (F.col(middle) + F.lit(around))) / (F.col(n) + FEW)
+    bounds = own.select("_lang", drawn("n", "low", "middle", usual.low).alias("_low"), drawn("new_n", "high", "new_middle", usual.high).alias("_high"))
+    return bounds, [float("-inf") if overall.low is None else overall.low, float("inf") if overall.high is None else overall.high]
+
+
 def perplexities(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """``key, perplexity, low, high, kept`` for every document; ``trusted`` holds the ids of trusted ones."""
+    new = F.pmod(F.xxhash64(F.lit("checked"), "id"), F.lit(CHECKED)) == 0
     ids = trusted.select(F.col(key).alias("id")).dropna().distinct()
-    scored = document_costs(docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")), ids)
-    from_trusted = scored.join(ids, "id", "left_semi").where("length > 0")
-    mean = from_trusted.agg(F.sum("cost") / F.sum("length")).first()[0] or 0.0
-    value = F.when(F.col("length") > 0, F.exp((F.col("cost") + PRIOR * mean) / (F.col("length") + PRIOR)))
-    bounds = F.percentile_approx(value, F.array(*map(F.lit, QUANTILES)), 10_000)
-    overall = from_trusted.agg(bounds).first()[0] or [0.0, float("inf")]
-    own = from_trusted.groupBy(F.col("lang").alias("_lang")).agg(bounds.alias("_bounds"))
-    low, high = (F.coalesce(F.col("_bounds")[k], F.lit(float(overall[k]))) for k in (0, 1))
+    scored = document_costs(docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")), ids.where(~new))
+    good = scored.join(ids, "id", "left_semi").where("length > 0")
+    mean = good.where(new).agg(F.sum("cost") / F.sum("length")).first()[0] or 0.0
+    score = F.when(F.col("length") > 0, (F.col("cost") + PRIOR * mean) / (F.col("length") + PRIOR))
+    own, overall = _bounds(good.select("lang", score.alias("score"), new.alias("new")))
+    low, high = F.coalesce("_low", F.lit(overall[0])), F.coalesce("_high", F.lit(overall[1]))
     return scored.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        F.col("id").alias(key), value.alias("perplexity"), low.alias("low"), high.alias("high"),
-        F.coalesce(value.between(low, high), F.lit(False)).alias("kept"),
+        F.col("id").alias(key), F.exp(score).alias("perplexity"), F.exp(low).alias("low"), F.exp(high).alias("high"),
+        F.coalesce(score.between(low, high), F.lit(False)).alias("kept"),
     )

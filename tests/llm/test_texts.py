@@ -142,6 +142,23 @@ def test_perplexity_keeps_clean_text(spark):
     assert len(found) == docs.select("doc_id").distinct().count()
 
 
+def test_bounds_take_new_texts_for_hard_and_all_for_easy(spark):
+    rows = [("en", k / 1000, k % 2 == 0) for k in range(1001)] + [("en", 9.0, False), (None, 5.0, True), (None, 5.0, False)]
+    own, overall = perplexity._bounds(spark.createDataFrame(rows, "lang string, score double, new boolean"))
+    found = {r._lang: (r._low, r._high) for r in own.collect()}
+    assert found["en"][0] < 0.05 and 0.95 < found["en"][1] < 1.1  # the text at 9 was learned from
+    assert found[None][0] < 5 < found[None][1]  # two texts say little: the usual spread holds
+    assert overall[0] < 0.05 and overall[1] < 5.1
+    assert perplexity._bounds(spark.createDataFrame([], "lang string, score double, new boolean"))[1] == [float("-inf"), float("inf")]
+
+
+def test_perplexity_of_empty_tables(spark):
+    docs = table(spark, ["one small text", "another text"])
+    assert perplexity.perplexities(docs.limit(0), docs).count() == 0
+    found = by_id(perplexity.perplexities(docs, docs.limit(0)))
+    assert found[0].kept and found[1].kept and not found[90].kept
+
+
 def test_perplexity_tells_rare_letters_apart(spark):
     common = "".join(map(chr, range(0x21, 0x7F)))
     texts = [common * 20] * 20 + ["გამარჯობა ყველას " * 3] * 5 + ["ააბგოჯრამ სალეყავ " * 3]
