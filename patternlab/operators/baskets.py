@@ -127,3 +127,31 @@ def rules_for_top_item(baskets: DataFrame, itemsets: DataFrame, min_confidence:
     return r.select("antecedent", "confidence", (F.col("rule_freq") / n).alias("support")).orderBy(
         F.col("confidence").desc(), F.col("antecedent").asc()
     )
+
+
+def hide_one(baskets: DataFrame, seed: int) -> DataFrame:
+    """``baskets`` without one item each, which is in ``hidden``; those of fewer than two items keep it.
+
+    The item is the one with the smallest MD5 of ``seed:basket_id:item``.
+    """
+    draws = F.transform("items", lambda x: F.struct(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("basket_id").cast("string"), x)), x.alias("item")))
+    hidden = F.when(F.size("items") > 1, F.array_min(draws)["item"]).alias("hidden")
+    held = baskets.select("basket_id", "items", hidden)
+    return held.withColumn("items", F.filter("items", lambda x: ~x.eqNullSafe(F.col("hidden"))))
+
+
+def suggestion_quality(reduced: DataFrame, suggested: DataFrame, percents: list[int]) -> DataFrame:
+    """``min_percent, judged, suggestions, hits, precision, recall``: how often suggestions find the hidden items.
+
+    Each row counts the suggestions with at least that confidence, for baskets with a ``hidden`` item.
+    """
+    judged = reduced.where("hidden IS NOT NULL").select("basket_id", "hidden")
+    sure = [F.col("confidence") >= p / 100 for p in percents]
+    hit = F.col("item") == F.col("hidden")
+    counts = [F.struct(F.lit(p).alias("min_percent"), F.count_if(s).alias("suggestions"), F.count_if(s & hit).alias("hits")) for p, s in zip(percents, sure)]
+    found = suggested.join(judged, "basket_id").agg(F.array(*counts).alias("_rows")).select(F.inline("_rows"))
+    found = found.withColumn("judged", judged.agg(F.count(F.lit(1))).scalar())
+    return found.select(
+        "min_percent", "judged", "suggestions", "hits",
+        F.try_divide("hits", "suggestions").alias("precision"), F.try_divide("hits", "judged").alias("recall"),
+    )

@@ -195,3 +195,18 @@ def latest_known(records: DataFrame, entity: str, order: list[str], known: dict[
     """
     latest = [F.max(F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))).alias(name) for name, value in known.items()]
     return records.groupBy(entity).agg(*latest).select(entity, *[F.col(f"{name}._value").alias(name) for name in known])
+
+
+def top_shares(records: DataFrame, category: str, groups: list[str], n: int) -> DataFrame:
+    """``groups, rank, category, records, share``: the ``n`` categories with most records in each group.
+
+    Rows without a category or group name are left out; ``share`` is of all
+    others in the group. Ties go to the smallest category.
+    """
+    counted = records.where(has_category(category)).groupBy(*groups, category).agg(F.count(F.lit(1)).alias("records"))
+    group = Window.partitionBy(*groups)
+    ranked = counted.select(
+        *groups, F.row_number().over(group.orderBy(F.col("records").desc(), category)).alias("rank"), category, "records",
+        (F.col("records") / F.sum("records").over(group)).alias("share"),
+    )
+    return ranked.where(F.col("rank") <= n)

@@ -358,3 +358,20 @@ def kmeans(entities: DataFrame, incidence: DataFrame, seeds: DataFrame, run_dir:
     workspace.write_unit(result.members(entity), f"{run_dir}/members")
     report_run(spark, run_dir, result.rounds, converged, trace)
     return result
+
+
+def cluster_summary(assignment: DataFrame, entities: DataFrame, allowed: DataFrame, n: int) -> DataFrame:
+    """``cluster, lines, territories, territory_lines``: members of each cluster and its ``n`` most frequent features.
+
+    ``entities`` holds ``entity, feats``; features outside ``allowed`` (``code``) don't count. Ties go to the smallest.
+    """
+    held = entities.select("entity", F.explode(F.array_distinct("feats")).alias("code")).join(allowed.distinct(), "code", "left_semi")
+    counted = held.join(assignment, "entity").groupBy("cluster", "code").agg(F.count(F.lit(1)).alias("_n"))
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.col("_n").desc(), "code"))
+    top = counted.withColumn("_rank", rank).where(F.col("_rank") <= n)
+    top = top.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("_rank", "code", "_n"))).alias("_top"))
+    lines = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("lines"))
+    return lines.join(top, "cluster", "left").select(
+        "cluster", "lines", F.coalesce("_top.code", F.array().cast("array<string>")).alias("territories"),
+        F.coalesce("_top._n", F.array().cast("array<bigint>")).alias("territory_lines"),
+    )

@@ -189,3 +189,12 @@ def rating_periods(ratings: DataFrame) -> DataFrame:
     told = ratings.groupBy(*KEY, TS).agg(F.max(RATING).alias(RATING))
     following = F.lead(TS).over(Window.partitionBy(*KEY).orderBy(TS))
     return told.select(*KEY, TS, following.alias("valid_to"), RATING)
+
+
+def activity_buckets(ratings: DataFrame) -> DataFrame:
+    """``min_ratings, users, ratings, mean_rating`` of users by their number of ratings, in powers of two."""
+    by_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    least = F.expr("shiftleft(1L, length(bin(_n)) - 1)")
+    return by_user.groupBy(least.alias("min_ratings")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("_n").alias("ratings"), (F.sum("_sum") / F.sum("_n")).alias("mean_rating")
+    )

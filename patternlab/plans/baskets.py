@@ -116,6 +116,17 @@ def territory_suggestions(spark: SparkSession, folder: str, s: float = SUPPORT,
     return bk.missing_items(baskets, workspace.write_table(bk.rules(sets, c), "plant_rules"), sets)
 
 
+def suggestion_quality(spark: SparkSession, folder: str, s: float = SUPPORT, c: float = CONFIDENCE, seed: int = 123) -> DataFrame:
+    """How often the suggestions find a territory hidden from each plant, by their least confidence.
+
+    It tells from which confidence ``territory_suggestions`` can be trusted.
+    """
+    reduced = workspace.write_table(bk.hide_one(mining_baskets(spark, folder), seed), "reduced_baskets")
+    sets = workspace.write_table(bk.frequent_itemsets(reduced, s), "mined_itemsets")
+    suggested = bk.missing_items(reduced, workspace.write_table(bk.rules(sets, c), "plant_rules"), sets)
+    return bk.suggestion_quality(reduced, suggested, list(range(30, 100, 10)))
+
+
 def report_lines(spark: SparkSession, folder: str, s: float = SUPPORT, c: float = CONFIDENCE,
                  n: int = TOP) -> DataFrame:
     """The rule interest report as ``pos, line`` rows, written as a text folder in order."""

@@ -187,6 +187,12 @@ def plant_kmeans(spark: SparkSession, folder: str, k: int = 8, seed: int = 123,
     return res.assignment.select(F.col("entity").alias("basket_id"), "cluster", "distance")
 
 
+def plant_cluster_summary(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Lines of every plant cluster, and the ``n`` territories that most of them name."""
+    found = workspace.write_table(run_plant_kmeans(spark, folder).assignment.select("entity", "cluster"), "plant_clusters")
+    return cl.cluster_summary(found, plant_rows(spark, folder), territories(spark, folder).select("code"), n)
+
+
 # SQL that states the same results (DuckDB dialect).
 INCIDENCE_SQL = """
 WITH b AS (SELECT line_no, string_split(line, ',') AS p FROM plant_lines),

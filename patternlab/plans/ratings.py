@@ -192,6 +192,20 @@ def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return rec.similar_movies(workspace.checkpoint(current_ratings(spark, folder)), n)
 
 
+def user_activity_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by their number of current ratings, to see how many a factor model knows little about."""
+    return rt.activity_buckets(current_ratings(spark, folder))
+
+
+USER_ACTIVITY_BUCKETS_SQL = """
+WITH users AS (
+  SELECT user_id, count(*) AS n, sum(rating) AS total FROM (
+    SELECT user_id, movie_id, max({'ts': ts, 'rating': rating}).rating AS rating FROM movie_ratings GROUP BY ALL) GROUP BY user_id)
+SELECT 1::BIGINT << (length(bin(n)) - 1) AS min_ratings, count(*) AS users, sum(n) AS ratings, sum(total) / sum(n) AS mean_rating
+FROM users GROUP BY 1
+"""
+
+
 def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """New ratings, replaced ratings and invalid lines of every batch of the rating feed."""
     parsed = with_parsed_rating(read_table(spark, folder, "rating_lines")).drop("line", "arrived_at")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patternlab import workspace
 from patternlab.functions import report_text
 from patternlab.operators import categories as cat
+from patternlab.operators.nearest_places import nearest_places
 from patternlab.sources.tables import read_table
 from patternlab.sources.treatments import load_treatment_records, read_treatment_csv
 
@@ -259,3 +260,24 @@ trees AS (
 SELECT tree_id, borough.v, street.v, preferred, species.v, dbh.v, place.v, place.w, last_yr
 FROM trees LEFT JOIN preferred ON park_name = park.v
 """
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """For every tree left out of the latest export, the nearest tree treated in it and the metres to it."""
+    trees = tree_register(spark, folder).where("latitude IS NOT NULL").select("tree_id", "latitude", "longitude", "last_yr")
+    latest = F.col("last_yr") == _records(spark, folder).agg(F.max(YEAR)).scalar()
+    found = nearest_places(trees.where(~latest), trees.where(latest), "tree_id")
+    return trees.join(found, "tree_id").select("tree_id", "last_yr", "nearest_id", "distance_m")
+
+
+def species_top_by_borough(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The ``n`` most treated species of every borough and year, with their share of its records."""
+    records = _records(spark, folder).where(cat.has_category("borough"))
+    return cat.top_shares(records, "species", ["borough", YEAR], n)
+
+
+SPECIES_TOP_BY_BOROUGH_SQL = """
+SELECT borough, yr, row_number() OVER (PARTITION BY borough, yr ORDER BY count(*) DESC, species) AS rank, species,
+       count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY borough, yr) AS share
+FROM tree_treatments WHERE borough <> '' AND species <> '' GROUP BY borough, yr, species QUALIFY rank <= 3
+"""
