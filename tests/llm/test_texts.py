@@ -211,3 +211,14 @@ def test_toxicity_on_held_out_texts(spark):
     found = by_id(toxicity.toxicity(docs, labels))
     assert all(found[k].predicted == (k % 4 == 0) for k in range(400, 600)) and 0 <= found[900].score <= 1
     assert by_id(toxicity.toxicity(docs, labels.limit(0)))[1].score == 0
+
+
+def test_empty_tables_give_no_rows(spark, vocabulary):
+    none = spark.createDataFrame([], SCHEMA)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    found = {
+        "language": language.identify(none, none), "personal data": personal_data.span_summary(none), "mix": mixing.mixed_sizes(none),
+        "tokens": token_counts.count_tokens(none, vocabulary), "pieces": pieces.checked_pieces(none.select("doc_id", "text"), vocabulary),
+        "near copies": near_copies.near_copies(none), "exact copies": exact_copies.exact_copies(none), "toxicity": toxicity.toxicity(none, labels),
+    }
+    assert {name: df.count() for name, df in found.items()} == dict.fromkeys(found, 0)
