@@ -70,12 +70,14 @@ def missing_items(baskets: DataFrame, rule_table: DataFrame, itemsets: DataFrame
 
     Rules are filed under the rarest item of their antecedent, so a basket meets
     only those of its own items, and are then checked against the whole basket.
+    The rules go to the baskets: their number depends on the support, not on the
+    number of baskets.
     """
     sizes = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("_item"), F.col("freq").alias("_freq"))
     filed = rule_table.select("antecedent", F.explode("antecedent").alias("_item")).distinct().join(sizes, "_item")
     filed = filed.groupBy("antecedent").agg(F.min_by("_item", F.struct("_freq", "_item")).alias("_item"))
     found = rule_table.groupBy("antecedent").agg(F.collect_list(F.struct(F.col("consequent")[0].alias("item"), "confidence")).alias("_found"))
-    met = baskets.select("basket_id", "items", F.explode("items").alias("_item")).join(filed.join(found, "antecedent"), "_item")
+    met = baskets.select("basket_id", "items", F.explode("items").alias("_item")).join(F.broadcast(filed.join(found, "antecedent")), "_item")
     met = met.where(F.size(F.array_except("antecedent", "items")) == 0)
     new = met.select("basket_id", F.explode(F.filter("_found", lambda x: ~F.array_contains("items", x["item"]))).alias("_new"))
     return new.groupBy("basket_id", F.col("_new.item").alias("item")).agg(F.max("_new.confidence").alias("confidence"))

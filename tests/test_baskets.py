@@ -55,6 +55,14 @@ def test_hand_worked_itemsets_and_rules(spark):
     assert math.isclose(inter[("b", "a")], 2 / 5) and math.isclose(inter[("a", "b")], 4 / 15)
 
 
+def test_suggestions_send_rules_and_not_baskets_to_every_task(spark, capsys):
+    baskets = spark.range(1000).selectExpr("id AS basket_id", "array('a', 'b') AS items")
+    rules = spark.createDataFrame([(["a"], ["c"], 0.5)], "antecedent array<string>, consequent array<string>, confidence double")
+    itemsets = spark.createDataFrame([(["a"], 9)], "items array<string>, freq long")
+    bk.missing_items(baskets, rules, itemsets).explain("extended")
+    assert "strategy=broadcast" in capsys.readouterr().out
+
+
 def test_parse_keeps_fields_as_written(spark):
     # Made-up plant lines with a repeated code, a trailing comma, blanks and case variants.
     lines = spark.createDataFrame([(0, "x y,ab,ab,"), (1, "z"), (2, "w, ab,AB")], "line_no long, line string")
