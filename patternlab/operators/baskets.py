@@ -4,32 +4,116 @@ Baskets are ``basket_id, items`` with distinct items. N counts every basket,
 empty ones included. An itemset is frequent when at least ceil(s·N) baskets
 hold all its items (s·N computed in double precision, as Spark ML does).
 
-Itemsets come from Spark ML's parallel FP-Growth: only the frequent single
-items (bounded by 1/s) reach the driver, and the conditional FP-trees are
-built per item group in parallel. Everything after mining is DataFrame
+Itemsets are mined in two passes over parts of the baskets, each part one bit per
+basket and frequent item. A set that is frequent in all baskets is frequent in at
+least one part, so the first pass finds every candidate part by part, and the
+second counts the candidates in all parts. Only the frequent single items (at most
+the mean basket size over s) reach the driver. Everything after mining is DataFrame
 joins over the itemset table, which is small and is reused by the rule and
 interest queries. Item lists are sorted by code point on output.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patternlab import workspace
+
+PART = 250_000  # baskets; much smaller parts would find many candidates by chance
+
 
 def basket_count(baskets: DataFrame) -> Column:
     """N as a scalar column."""
     return baskets.agg(F.count(F.lit(1))).scalar()
 
 
+def _bits(items: list):
+    """One row ``baskets, bits`` a task: for each item a row of bits that tells which baskets hold it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        baskets, parts = 0, []
+        for batch in batches:
+            lists = batch.column(0)
+            place = pc.index_in(lists.flatten(), value_set=pa.array(items, lists.type.value_type))
+            known = place.is_valid().to_numpy(zero_copy_only=False)
+            basket = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            held = np.zeros((len(items), -(-len(lists) // 64) * 64), bool)
+            held[place.drop_null().to_numpy(), basket[known]] = True
+            parts.append(np.packbits(held, axis=1))
+            baskets += len(lists)
+        if baskets:
+            yield pa.record_batch({"baskets": [baskets], "bits": [np.concatenate(parts, axis=1).tobytes()]})
+
+    return run
+
+
+def _rows(bits: bytes, items: int) -> np.ndarray:
+    return np.frombuffer(bits, np.uint64).reshape(items, -1)
+
+
+def _frequent(held: np.ndarray, places: np.ndarray, least: int, found: tuple = ()) -> Iterator[tuple]:
+    """Every set that extends ``found`` by some of ``places`` and is in ``least`` baskets, depth first."""
+    enough = np.bitwise_count(held).sum(axis=1) >= least
+    held, places = held[enough], places[enough]
+    for k, place in enumerate(places):
+        yield (*found, int(place))
+        if k + 1 < len(places):
+            yield from _frequent(held[k + 1 :] & held[k], places[k + 1 :], least, (*found, int(place)))
+
+
+def _candidates(items: int, need: int, n: int):
+    """The sets that are as frequent in a part as ``need`` of ``n`` baskets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sets = list(_frequent(_rows(row["bits"], items), np.arange(items), -(-need * row["baskets"] // n)))
+                yield pa.record_batch({"places": pa.array(sets, pa.list_(pa.int32()))})
+
+    return run
+
+
+def _counted(items: int):
+    """``places, freq`` of the candidates in one part."""
+    def run(part: pa.Table, candidates: pa.Table) -> pa.Table:
+        held = _rows(part["bits"][0].as_py(), items)
+        sets, freq, path = sorted(candidates["places"].to_pylist()), [], []
+        for places in sets:  # a set comes right after the sets that it extends
+            del path[len(places) - 1 :]
+            path.append(path[-1] & held[places[-1]] if path else held[places[0]])
+            freq.append(int(np.bitwise_count(path[-1]).sum()))
+        return pa.table({"places": pa.array(sets, pa.list_(pa.int32())), "freq": pa.array(freq, pa.int64())})
+
+    return run
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float, partitions: int | None = None) -> DataFrame:
-    """``items, freq`` for every non-empty frequent itemset, items sorted."""
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=0.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
-    model = fp.fit(baskets.select("items"))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    """``items, freq`` for every non-empty frequent itemset, items sorted.
+
+    The baskets are dealt into ``partitions`` parts, by default one for every 250,000.
+    They are read three times, so parsed baskets should be stored first.
+    """
+    filled = baskets.where("items IS NOT NULL").select("items")
+    n = filled.count()
+    need = max(1, math.ceil(min_support * n))
+    single = filled.select(F.explode("items").alias("item")).where("item IS NOT NULL").groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    # Rare items first: fewer sets start with them, so branches end early.
+    items = [r.item for r in single.where(F.col("freq") >= need).orderBy("freq", "item").collect()]
+    if not items:
+        return single.where("false").select(F.array("item").alias("items"), "freq")
+    parts = filled.repartition(partitions or -(-n // PART)).mapInArrow(_bits(items), "baskets long, bits binary")
+    parts = workspace.write_table(parts.withColumn("part", F.spark_partition_id()), "basket_bits")
+    found = parts.select("baskets", "bits").mapInArrow(_candidates(len(items), need, n), "places array<int>").distinct()
+    asked = found.crossJoin(F.broadcast(parts.select(F.col("part").alias("in_part"))))
+    counted = parts.groupBy("part").cogroup(asked.groupBy("in_part")).applyInArrow(_counted(len(items)), "places array<int>, freq long")
+    sets = counted.groupBy("places").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= need)
+    names = F.array(*[F.lit(x) for x in items])
+    return sets.select(F.array_sort(F.transform("places", lambda p: F.get(names, p))).alias("items"), "freq")
 
 
 def with_support(itemsets: DataFrame, n: Column) -> DataFrame:

@@ -61,6 +61,11 @@ def basket_head(spark: SparkSession, folder: str, n: int = 11) -> DataFrame:
     return out
 
 
+def _stored_baskets(spark, folder):
+    # Mining reads the baskets several times; written once, the lines are parsed once.
+    return workspace.write_table(mining_baskets(spark, folder), "mining_baskets")
+
+
 def _itemsets(spark, folder, support):
     # Rules and reports read the itemsets several times; written once, they are mined once.
     baskets = mining_baskets(spark, folder)
@@ -77,7 +82,7 @@ def frequent_itemsets(spark: SparkSession, folder: str, s: float = SUPPORT, n: i
 
 def all_itemsets(spark: SparkSession, folder: str, s: float = 0.02) -> DataFrame:
     """Every frequent territory set at a low support, with support, written as a reusable table."""
-    baskets = mining_baskets(spark, folder)
+    baskets = _stored_baskets(spark, folder)
     sets = bk.frequent_itemsets(baskets, s)
     return workspace.write_table(bk.with_support(sets, bk.basket_count(baskets)), "plant_itemsets")
 

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from patternlab import workspace
 from patternlab.functions import report_text
 from patternlab.operators import baskets as bk
 from patternlab.plans import baskets as bp
@@ -55,6 +56,25 @@ def test_hand_worked_itemsets_and_rules(spark):
     assert math.isclose(inter[("b", "a")], 2 / 5) and math.isclose(inter[("a", "b")], 4 / 15)
 
 
+def test_itemsets_of_several_parts_are_those_of_all_baskets(spark):
+    rows = [(i, ["a", "b", "c"][: i % 4] + ["d"] * (i % 3 == 0)) for i in range(1200)]
+    baskets = spark.createDataFrame(rows, "basket_id long, items array<string>")
+    whole, parts = (sorted(rows_of(bk.frequent_itemsets(baskets, 0.2, n))) for n in (None, 5))
+    held = [set(items) for _, items in rows]
+    expected = {s: sum(set(s) <= h for h in held) for s in ["a", "b", "c", "d", "ab", "ac", "ad", "bc", "bd", "cd", "abc", "abd", "acd", "bcd", "abcd"]}
+    assert whole == parts == sorted((tuple(s), n) for s, n in expected.items() if n >= 240)
+
+
+def test_mining_keeps_baskets_in_few_rows(spark):
+    baskets = spark.range(50_000).selectExpr("id AS basket_id", "array('a', concat('b', id % 2)) AS items")
+    before = set(workspace.list_units(spark, f"{workspace.checkpoint_root(spark)}/patternlab/basket_bits", "run="))
+    assert sorted(rows_of(bk.frequent_itemsets(baskets, 0.3))) == [
+        (("a",), 50_000), (("a", "b0"), 25_000), (("a", "b1"), 25_000), (("b0",), 25_000), (("b1",), 25_000)]
+    root = f"{workspace.checkpoint_root(spark)}/patternlab/basket_bits"
+    (run,) = set(workspace.list_units(spark, root, "run=")) - before
+    assert spark.read.parquet(f"{root}/{run}").count() == 1
+
+
 def test_suggestions_send_rules_and_not_baskets_to_every_task(spark, capsys):
     baskets = spark.range(1000).selectExpr("id AS basket_id", "array('a', 'b') AS items")
     rules = spark.createDataFrame([(["a"], ["c"], 0.5)], "antecedent array<string>, consequent array<string>, confidence double")
