@@ -156,7 +156,7 @@ def approx_itemsets(spark: SparkSession, folder: str, s: float = 0.1) -> DataFra
 
     Parallel mining of all baskets holds at any size, so the error is zero.
     """
-    sets = bk.frequent_itemsets(mining_baskets(spark, folder), s)
+    sets = bk.frequent_itemsets(_stored_baskets(spark, folder), s)
     return sets.select("items", F.col("freq").cast("double").alias("freq_est"))
 
 
