@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from patternlab.operators import baskets as bk
+from patternlab.operators import nearest_places as near
 from patternlab.operators.nearest_places import RADIUS_M, nearest_places
 from patternlab.plans import baskets as bp
 from patternlab.plans import clustering as cp
@@ -52,6 +53,14 @@ def test_nearest_of_no_places(spark):
     assert rows_of(nearest_places(asked, asked.limit(0), "id")) == [(1, None, None)]
 
 
+def test_search_starts_near_the_asked_place(spark):
+    """A place with neighbours doesn't pass the cubes that hold a whole city."""
+    row = [(k, 45.5 + k / 1e5, -73.6) for k in range(100)]  # 1.1 m apart
+    points = near._points(spark.createDataFrame(row, PLACES), "id", "latitude", "longitude")
+    known = [r.known for r in near._bounded(points.where("id % 2 = 0"), points.where("id % 2 = 1")).collect()]
+    assert len(known) == 50 and min(known) > 1 and np.median(known) < 64
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_coverage_gaps(spark, data_root, tables):
     trees = [r for r in rows_of(tp.tree_register(spark, f"{data_root}/{tables}")) if r[6] is not None]
