@@ -24,6 +24,26 @@ def test_top_unrated_equals_brute_force(spark, monkeypatch, cells, movies):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_movies_are_copied_to_few_blocks_of_users():
+    # At 288 bytes a vector, copies of 200,000 movies take no more room than the vectors of 5.6 million users.
+    assert rec.user_blocks(5_600_000) * 200_000 <= 5_600_000
+    assert rec.user_blocks(50_000_000) * rec.USER_BLOCK >= 50_000_000
+
+
+def test_movies_seen_in_growing_parts_give_the_same_lists(spark, monkeypatch):
+    monkeypatch.setattr(rec, "FIRST", 3)
+    random = np.random.default_rng(5)
+    users, items = (random.integers(-3, 4, (k, 4)).astype(np.float32) for k in (20, 60))
+    table = lambda rows, name: spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], f"{name} long, vector array<float>")
+    rated = [(u, m) for u in range(20) for m in range(60) if (u + m) % 4 == 0 or u == 7 and m > 2]
+    want = []
+    for u in range(20):
+        left = sorted((-float(users[u] @ items[m]), m) for m in range(60) if (u, m) not in rated)
+        want += [(u, rank, m, -s) for rank, (s, m) in enumerate(left[:5], 1)]
+    found = rec.top_unrated(table(users, "user_id"), table(items, "movie_id"), spark.createDataFrame(rated, "user_id long, movie_id long"), 5)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 @pytest.mark.parametrize("part", [3, 1000])
 def test_similar_movies_match_sql(spark, sf_small, monkeypatch, part):
     monkeypatch.setattr(rec, "USER_PART", part)
