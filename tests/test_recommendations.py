@@ -30,6 +30,15 @@ def test_movies_are_copied_to_few_blocks_of_users():
     assert rec.user_blocks(50_000_000) * rec.USER_BLOCK >= 50_000_000
 
 
+def test_close_scores_keep_their_order_and_digits(spark):
+    # The second component is too small for the product of floats.
+    users = spark.createDataFrame([(1, [1.0, 1.0])], "user_id long, vector array<float>")
+    movies = spark.createDataFrame([(m, [4.0, m * 1e-9]) for m in range(30)], "movie_id long, vector array<float>")
+    found = rec.top_unrated(users, movies, spark.createDataFrame([], "user_id long, movie_id long"), 3).collect()
+    assert [r.movie_id for r in found] == [29, 28, 27]
+    assert [r.score for r in found] == pytest.approx([4 + m * 1e-9 for m in (29, 28, 27)], abs=1e-14)
+
+
 def test_movies_seen_in_growing_parts_give_the_same_lists(spark, monkeypatch):
     monkeypatch.setattr(rec, "FIRST", 3)
     random = np.random.default_rng(5)
