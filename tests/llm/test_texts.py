@@ -204,6 +204,15 @@ def test_text_costs_equal_a_plain_model(spark, monkeypatch, block):
     assert found[None].cost == pytest.approx(expected[0]) and (found[90].cost, found[90].length) == (0, None)
 
 
+def test_texts_are_dealt_compressed(spark):
+    texts = ["", "é語😀", "the small cat sat on a warm mat " * 200]
+    packed = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(
+        perplexity._packed("text").alias("packed"), F.octet_length("text").alias("bytes")
+    ).toArrow()
+    assert perplexity._unpacked(packed).to_pylist() == texts
+    assert len(packed["packed"][2].as_py()) < packed["bytes"][2].as_py() / 10
+
+
 def test_toxicity_on_held_out_texts(spark):
     texts = [f"you are a {'dimwit' if k % 4 == 0 else 'friend'} number {k} of many" for k in range(600)]
     docs = spark.createDataFrame([(k, t, None, None, 0.0) for k, t in enumerate(texts)] + [(900, None, None, None, None)], SCHEMA)
