@@ -1,5 +1,8 @@
 """Recommendations against brute force, over made-up ratings."""
 
+import math
+import re
+
 import numpy as np
 import pytest
 
@@ -59,6 +62,22 @@ def test_similar_movies_match_sql(spark, sf_small, monkeypatch, part):
     assert_same_rows(rp.similar_movies(spark, sf_small), sf_small, rp.SIMILAR_MOVIES_SQL)
 
 
+def test_similar_movies_of_long_lists_without_a_shuffle_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(rec, "USER_PART", 1)
+    stars = {(u, m): float((u * m + u // 3 + m // 2) % 5 + 1) for u in range(12) for m in range(40) if (u + m) % 4}
+    vectors = {m: [0.0] * 12 for m in range(40)}
+    for u in range(12):
+        own = {m: s for (v, m), s in stars.items() if v == u}
+        for m, s in own.items():
+            vectors[m][u] = s - sum(own.values()) / len(own)
+    cosine = lambda a, b: round(sum(x * y for x, y in zip(a, b)) / (math.hypot(*a) * math.hypot(*b)), 6)
+    expected = {(a, b): cosine(vectors[a], vectors[b]) for a in vectors for b in vectors if a != b}
+
+    found = rec.similar_movies(spark.createDataFrame([(u, m, s) for (u, m), s in stars.items()], "user_id long, movie_id long, rating double"), 40)
+    assert {(r.movie_id, r.similar_id): r.similarity for r in found.collect()} == pytest.approx({k: v for k, v in expected.items() if v > 0}, abs=2e-6)
+    assert not re.search(r"hashpartitioning\(a#\w+, b#", found._jdf.queryExecution().toString())
+
+
 def test_feed_changes_match_sql_and_the_merged_table(spark, sf):
     found = rp.feed_changes(spark, sf)
     assert_same_rows(found, sf, rp.FEED_CHANGES_SQL)
